@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from leadflow.operators import funnel as ops
+from leadflow.operators import reports
 from leadflow.plans import inputs
 from leadflow.plans.inputs import DEFAULT_AS_OF
 
@@ -84,3 +85,49 @@ WHERE a.flag = 'Business' AND ((a.expiration_date IS NULL) <> (a.renewal_date IS
   AND coalesce(a.expiration_date, a.renewal_date) >= DATE '{_D}'
   AND a.channel IS NOT NULL AND a.channel IS DISTINCT FROM l.arm
 """)
+
+
+def status_by_agency(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Status by agency crosstab of leads that have a form."""
+    return reports.status_by_agency(inputs.reported(spark, data_dir, as_of))
+
+
+def funnel_totals(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Lead counts per (status, agency) with all margins."""
+    return reports.funnel_totals(inputs.reported(spark, data_dir, as_of))
+
+
+def redemption_rate(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Percent of leads that reached a trial or subscription, per agency and overall."""
+    return reports.redemption_rate(inputs.reported(spark, data_dir, as_of))
+
+
+def form_conversion(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Conversion per acquisition form and agency."""
+    return reports.form_conversion(inputs.reported(spark, data_dir, as_of))
+
+
+_REPORTED = "FROM classified WHERE status <> 'Unclassified'"
+
+STATUS_BY_AGENCY_SQL = inputs.funnel_sql(f"""
+SELECT status,
+  nullif(count(*) FILTER (WHERE agency = 'agency_a' AND form IS NOT NULL), 0) AS agency_a,
+  nullif(count(*) FILTER (WHERE agency = 'agency_b' AND form IS NOT NULL), 0) AS agency_b
+{_REPORTED} GROUP BY status""")
+
+FUNNEL_TOTALS_SQL = inputs.funnel_sql(
+    f"SELECT status, agency, count(*) AS leads {_REPORTED} GROUP BY CUBE (status, agency)")
+
+REDEMPTION_RATE_SQL = inputs.funnel_sql(f"""
+SELECT agency, count(*) AS leads,
+  count(*) FILTER (WHERE status IN ('Active_Trials', 'Trials_Expired', 'Subscriptions')) AS converted,
+  round_even(100.0 * count(*) FILTER (WHERE status IN ('Active_Trials', 'Trials_Expired', 'Subscriptions'))
+             / nullif(count(*), 0), 2) AS rate
+{_REPORTED} GROUP BY ROLLUP (agency)""")
+
+FORM_CONVERSION_SQL = inputs.funnel_sql(f"""
+SELECT agency, form, count(*) AS leads,
+  count(*) FILTER (WHERE status IN ('Active_Trials', 'Trials_Expired')) AS trials,
+  count(*) FILTER (WHERE status = 'Subscriptions') AS subscribed,
+  round_even(100.0 * count(*) FILTER (WHERE status <> 'Leads') / count(*), 2) AS rate
+{_REPORTED} GROUP BY agency, form""")

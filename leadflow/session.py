@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -56,11 +57,16 @@ def shared_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
-def output_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """Folder a job writes its tables to: ``out_dir`` or one below the shared dir."""
+def output_dir(spark: SparkSession, job: str, data_dir: str, out_dir: str | None = None) -> str:
+    """Folder a job writes its tables to: ``out_dir`` or one below the shared dir.
+
+    The default folder is keyed by the input folder, so runs over different
+    data sets never read each other's snapshots or outboxes.
+    """
     if out_dir:
         return out_dir.rstrip("/")
-    return f"{shared_dir(spark)}/leadflow/{job}"
+    tag = hashlib.md5(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/leadflow/{job}/{tag}"
 
 
 def scratch_dir(spark: SparkSession, job: str) -> str:
