@@ -70,8 +70,8 @@ def duplicate_rows(crma_contacts: DataFrame, crmb_contacts: DataFrame) -> DataFr
                .where(F.col("_n") > 1))
     return (rows.join(per_key, "_key")
             .select("source", "seq", "email", "list_id",
-                    ~((F.col("_first.source") == F.col("source"))
-                      & (F.col("_first.seq") == F.col("seq"))).alias("surplus")))
+                    (~((F.col("_first.source") == F.col("source"))
+                       & (F.col("_first.seq") == F.col("seq")))).alias("surplus")))
 
 
 def null_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame:

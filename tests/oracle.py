@@ -66,7 +66,12 @@ def rows_of_sql(con, sql: str) -> list[tuple]:
     return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=_key)
 
 
+def columns_of_sql(con, sql: str) -> list[str]:
+    return [d[0] for d in con.execute(sql).description]
+
+
 def assert_same(df, con, sql: str, tol: float = 1e-6):
+    assert df.columns == columns_of_sql(con, sql), (df.columns, columns_of_sql(con, sql))
     got = rows_of_spark(df)
     want = rows_of_sql(con, sql)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
