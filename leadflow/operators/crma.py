@@ -82,10 +82,9 @@ def conform_leads(contacts: DataFrame, values: DataFrame, fields: DataFrame) ->
     """CRM A lead table: one row per email key in the shared lead columns."""
     winners = best_list_member(lead_rows(contacts))
     tags = dict(ANSWER_TAGS, custom_phone=PHONE_TAG)
-    answers = latest_answers(
-        tagged_values(values, fields).join(winners.select("contact_id").distinct(),
-                                           "contact_id", "left_semi"),
-        tags)
+    # Answers are reduced to one row per contact before the shuffle, so
+    # joining them to the winning contacts moves one row per contact.
+    answers = latest_answers(tagged_values(values, fields), tags)
     form = _list_lookup(LIST_FORMS)
     lead = winners.join(answers, "contact_id", "left").select(
         "email", "first_name", "last_name",

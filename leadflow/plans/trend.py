@@ -65,17 +65,19 @@ def arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 EXACT_BELOW = 2000
 
 
-def distinct_leads_approx(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
+def distinct_leads_approx(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -> DataFrame:
     """Distinct lead emails per agency and arrival month.
 
-    A HyperLogLog++ sketch (relative standard deviation ``rsd``) estimates
-    every group; groups estimated below ``EXACT_BELOW`` are recounted exactly,
+    A HyperLogLog sketch with 2^lg_config_k buckets (about 0.8 % relative
+    standard error at the default, so within 2 % at 95 % confidence)
+    estimates every group; the sketches are small, mergeable binaries built
+    map-side.  Groups estimated below ``EXACT_BELOW`` are recounted exactly,
     which only touches their few rows.
     """
     rows = arrivals(spark, data_dir).withColumn(
         "month", F.date_format("fetched_at", "yyyy-MM"))
     approx = rows.groupBy("agency", "month").agg(
-        F.approx_count_distinct("email", rsd).alias("approx"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("email", lg_config_k)).alias("approx"))
     small = approx.where(F.col("approx") < EXACT_BELOW).select("agency", "month")
     exact = (rows.join(F.broadcast(small), ["agency", "month"], "left_semi")
              .select("agency", "month", "email").distinct()
