@@ -72,3 +72,33 @@ def output_dir(spark: SparkSession, job: str, data_dir: str, out_dir: str | None
 def scratch_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder below the shared dir, unique to this run."""
     return f"{shared_dir(spark)}/leadflow-scratch/{job}-{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``leadflow`` importable by Python workers (Python data sources and
+    pandas functions are resolved by module name on the executors).
+
+    The package is zipped once per session into the shared folder and added
+    with ``addPyFile``; a deployment that installs the package on every node
+    needs none of this.
+    """
+    import os
+    import zipfile
+
+    if spark.conf.get("spark.leadflow.shipped", "false") == "true":
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = scratch_dir(spark, "package")
+    local = target[len("file:"):] if target.startswith("file:") else target
+    if "://" in local:
+        return
+    os.makedirs(local, exist_ok=True)
+    path = os.path.join(local, "leadflow.zip")
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, names in os.walk(pkg_dir):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(path)
+    spark.conf.set("spark.leadflow.shipped", "true")
