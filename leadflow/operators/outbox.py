@@ -14,6 +14,9 @@ from leadflow.functions.keys import email_key
 from leadflow.operators.ordering import default_partitions
 
 
+BATCHES_PER_SHARD = 10
+
+
 def batch_rows(df: DataFrame, size: int, key: str = "email", shards: int | None = None) -> DataFrame:
     """Number rows into batches of at most ``size``.
 
@@ -24,8 +27,16 @@ def batch_rows(df: DataFrame, size: int, key: str = "email", shards: int | None
     per-shard counts have one row per shard, so broadcasting them is bounded.
     ``shards=1`` reproduces fixed-size batches over one sorted sequence.
     """
-    n = shards or default_partitions(df.sparkSession)
-    sharded = df.withColumn("_shard", F.pmod(F.xxhash64(F.col(key)), F.lit(n)))
+    if shards:
+        n = F.lit(shards)
+    else:
+        # As many shards as give each about ``BATCHES_PER_SHARD`` full batches,
+        # capped by the shuffle parallelism: few short batches on small
+        # inputs, full parallelism on large ones.
+        rows = df.agg(F.count("*")).scalar()
+        n = F.least(F.lit(default_partitions(df.sparkSession)),
+                    F.greatest(F.lit(1), F.ceil(rows / F.lit(size * BATCHES_PER_SHARD))))
+    sharded = df.withColumn("_shard", F.pmod(F.xxhash64(F.col(key)), n))
     local = sharded.withColumn(
         "_local",
         F.floor((F.row_number().over(Window.partitionBy("_shard").orderBy(key)) - 1) / size))

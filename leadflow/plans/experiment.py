@@ -8,8 +8,9 @@ from leadflow import schemas
 from leadflow.functions.arms import DEFAULT_SEED
 from leadflow.operators import experiment as ops
 from leadflow.operators import funnel, reports
-from leadflow.plans import inputs
+from leadflow.plans import inputs, jobs
 from leadflow.plans.inputs import DEFAULT_AS_OF
+from leadflow.plans.publish import publish
 from leadflow.session import output_dir
 from leadflow.sources import files
 from leadflow.sources.tables import read_source
@@ -96,9 +97,26 @@ def status_by_arm(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Da
     return reports.status_by_arm(_arm_status(spark, data_dir, as_of))
 
 
-def trial_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Arm by status counting only business accounts."""
-    return reports.status_by_arm(_arm_status(spark, data_dir, as_of, business_only=True))
+def trial_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                 out_dir: str | None = None) -> DataFrame:
+    """Arm by status counting only business accounts: the experiment's report.
+
+    Also writes, under ``as_of``: the uniqueness check of the assigned leads
+    (emails claimed by both agencies), the channel mismatch warnings of the
+    trial leads, and the CRM status and channel updates built from their
+    assigned arms.
+    """
+    root = output_dir(spark, "trial_report", data_dir, out_dir)
+    classified = _arm_status(spark, data_dir, as_of, business_only=True)
+    leads, conflicts = inputs.consolidated(spark, data_dir)
+    arms = assigned_leads(spark, data_dir, leads=leads).select("email", "arm")
+    mismatches = funnel.channel_mismatches(
+        leads.drop("arm").join(arms, "email"), inputs.latest_accounts(spark, data_dir, True), as_of)
+    report = publish(spark, "trial_report", data_dir, reports.status_by_arm(classified),
+                     {"checks/conflicting_emails": conflicts, "checks/channel_mismatches": mismatches},
+                     run_date=as_of, out_dir=root)
+    jobs.write_crm_updates(spark, data_dir, classified, root, as_of)
+    return report
 
 
 def arm_uplift(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

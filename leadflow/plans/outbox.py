@@ -11,11 +11,17 @@ from leadflow.operators import crma, crmb, delivery, experiment, outbox
 from leadflow.operators.funnel import UNCLASSIFIED
 from leadflow.plans import inputs
 from leadflow.plans.inputs import DEFAULT_AS_OF, DEFAULT_RUN_DATE, next_day
+from leadflow.plans.publish import publish
+from leadflow.plans.requests import (CRM_A_FIELD, CRM_B_ATTRIBUTES, CRM_B_REMOVAL, batch_requests,
+                                     field_requests, promote_once, write_outbox)
+from leadflow.session import output_dir
+from leadflow.sources import files
 from leadflow.sources.tables import read_source
 
 # Batch caps of the remote APIs.
 ATTRIBUTE_BATCH = 100
 REMOVAL_BATCH = 150
+PROMO_BATCH = 500
 # Default promotion codes and durations (days, as text) per campaign.
 WELCOME_PROMO, WELCOME_DURATION = "WELCOME30", "30"
 WEBINAR_PROMO, WEBINAR_DURATION = "WEBINAR60", "60"
@@ -48,14 +54,35 @@ def channel_backfill(spark, data_dir, classified: DataFrame) -> DataFrame:
         outbox.channel_for_arm())
 
 
-def crma_status_updates(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """One lead-status field update per CRM A lead known to the channel export."""
-    return status_updates(spark, data_dir, inputs.classified(spark, data_dir, as_of))
+def crma_status_updates(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                        out_dir: str | None = None) -> DataFrame:
+    """One lead-status field update per CRM A lead known to the channel export.
 
+    Writes the updates and their requests (deterministic id per row) to the
+    outbox under ``as_of``; returns the updates as written.
+    """
+    root = output_dir(spark, "crma_status_updates", data_dir, out_dir)
+    updates = publish(spark, "crma_status_updates", data_dir,
+                      status_updates(spark, data_dir, inputs.classified(spark, data_dir, as_of)),
+                      run_date=as_of, out_dir=root)
+    write_outbox(field_requests(updates, as_of), root, CRM_A_FIELD, as_of)
+    return updates
 
-def crma_channel_backfill(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Sales-channel updates for CRM A leads whose stored channel is unset."""
-    return channel_backfill(spark, data_dir, inputs.classified(spark, data_dir, as_of))
+
+def crma_channel_backfill(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                          out_dir: str | None = None) -> DataFrame:
+    """Sales-channel updates for CRM A leads whose stored channel is unset.
+
+    Lists channel-export contacts that would be updated but are not leads
+    (the run continues), and writes the update requests to the outbox.
+    """
+    root = output_dir(spark, "crma_channel_backfill", data_dir, out_dir)
+    updates = publish(spark, "crma_channel_backfill", data_dir,
+                      channel_backfill(spark, data_dir, inputs.classified(spark, data_dir, as_of)),
+                      {"orphan_channel_updates": orphan_channel_updates(spark, data_dir)},
+                      run_date=as_of, out_dir=root)
+    write_outbox(field_requests(updates, as_of), root, CRM_A_FIELD, as_of)
+    return updates
 
 
 def orphan_channel_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,19 +97,40 @@ def attribute_batches(classified: DataFrame, size: int = ATTRIBUTE_BATCH) -> Dat
     return outbox.batch_rows(outbox.attribute_rows(leads), size)
 
 
-def crmb_attribute_batches(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """CRM B leads in batches of at most 100 with their channel and status."""
-    return attribute_batches(inputs.classified(spark, data_dir, as_of)).select(
-        "email", "channel", "status", "batch_no")
+def crmb_attribute_batches(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                           out_dir: str | None = None) -> DataFrame:
+    """CRM B leads in batches of at most 100 with their channel and status.
+
+    The batch assignment is written first and read back, so the one request
+    per batch written to the outbox holds exactly the returned rows.
+    """
+    root = output_dir(spark, "crmb_attribute_batches", data_dir, out_dir)
+    rows = publish(spark, "crmb_attribute_batches", data_dir,
+                   attribute_batches(inputs.classified(spark, data_dir, as_of)).select(
+                       "email", "channel", "status", "batch_no"), run_date=as_of, out_dir=root)
+    write_outbox(batch_requests(outbox.attribute_batch_bodies(rows), CRM_B_ATTRIBUTES, as_of),
+                 root, CRM_B_ATTRIBUTES, as_of)
+    return rows
 
 
-def crmb_list_removals(spark: SparkSession, data_dir: str, size: int = REMOVAL_BATCH) -> DataFrame:
-    """Emails listed in both CRM B lists, in removal batches of at most 150."""
+def list_removal_rows(spark: SparkSession, data_dir: str, size: int = REMOVAL_BATCH) -> DataFrame:
     both = crmb.emails_in_both_lists(read_source(spark, data_dir, "crmb_contacts"))
     return (outbox.batch_rows(both, size)
             .select("email", "batch_no", F.lit(crmb.MISSING_LIST).alias("list_id")))
 
 
+def crmb_list_removals(spark: SparkSession, data_dir: str, size: int = REMOVAL_BATCH,
+                       run_date=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Emails listed in both CRM B lists, in removal batches of at most 150,
+    with one removal request per batch written to the outbox."""
+    root = output_dir(spark, "crmb_list_removals", data_dir, out_dir)
+    rows = publish(spark, "crmb_list_removals", data_dir, list_removal_rows(spark, data_dir, size),
+                   run_date=run_date, out_dir=root)
+    write_outbox(batch_requests(outbox.removal_bodies(rows), CRM_B_REMOVAL, run_date),
+                 root, CRM_B_REMOVAL, run_date)
+    return rows
+
+
 def snapshot_leads(spark: SparkSession, data_dir: str, day) -> DataFrame:
     """Consolidated leads as they stood at the end of ``day`` (UTC)."""
     return inputs.consolidated_leads(spark, data_dir, fetched_before=next_day(day))
@@ -111,14 +159,34 @@ def promo_rows(spark, data_dir, run_date, promo, duration) -> DataFrame:
 
 
 def promo_requests(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE,
-                   promo: str = WELCOME_PROMO, duration: str = WELCOME_DURATION) -> DataFrame:
-    """Promotion requests for today's new leads, never for stored Control or Test arms."""
-    return promo_rows(spark, data_dir, run_date, promo, duration)
+                   promo: str = WELCOME_PROMO, duration: str = WELCOME_DURATION,
+                   out_dir: str | None = None) -> DataFrame:
+    """Promotion requests for today's new leads, never for stored Control or Test arms.
+
+    Written to the promotion outbox; an email already requested under another
+    run date is never requested again.  Returns this run's requests.
+    """
+    root = output_dir(spark, "promo_requests", data_dir, out_dir)
+    return promote_once(spark, promo_rows(spark, data_dir, run_date, promo, duration), root, run_date)
 
 
 def event_promotions(spark: SparkSession, data_dir: str, event_id: int | None = None,
-                     promo: str = EVENT_PROMO, duration: str = EVENT_DURATION) -> DataFrame:
-    """Promotion requests for the attendees of one event, VAT kept as text."""
+                     promo: str = EVENT_PROMO, duration: str = EVENT_DURATION,
+                     out_dir: str | None = None) -> DataFrame:
+    """Promotion requests for the attendees of one event, VAT kept as text,
+    written with their batched request bodies to the event's outbox."""
+    rows = event_promotion_rows(spark, data_dir, event_id, promo, duration)
+    return _publish_promotions(spark, "event_promotions", data_dir, rows, out_dir)
+
+
+def _publish_promotions(spark, job, data_dir, rows, out_dir):
+    batched = outbox.batch_rows(rows, PROMO_BATCH)
+    requests = batched.select("email", "batch_no").join(outbox.promotion_bodies(batched), "batch_no")
+    return publish(spark, job, data_dir, rows, {"outbox": requests}, out_dir=out_dir)
+
+
+def event_promotion_rows(spark: SparkSession, data_dir: str, event_id: int | None = None,
+                         promo: str = EVENT_PROMO, duration: str = EVENT_DURATION) -> DataFrame:
     attendees = read_source(spark, data_dir, "attendees")
     event = F.lit(event_id) if event_id is not None else attendees.agg(F.min("event_id")).scalar()
     rows = (attendees.where(F.col("event_id") == event)
@@ -132,10 +200,12 @@ def event_promotions(spark: SparkSession, data_dir: str, event_id: int | None =
 
 
 def webinar_list_promotions(spark: SparkSession, data_dir: str, promo: str = WEBINAR_PROMO,
-                            duration: str = WEBINAR_DURATION) -> DataFrame:
-    """Promotion requests for the CRM A webinar list."""
+                            duration: str = WEBINAR_DURATION, out_dir: str | None = None) -> DataFrame:
+    """Promotion requests for the CRM A webinar list, written with their
+    batched request bodies to the webinar's outbox."""
     members = crma.webinar_members(read_source(spark, data_dir, "crma_contacts"))
-    return outbox.promotion_rows(members, promo, duration, vat=F.lit(""))
+    rows = outbox.promotion_rows(members, promo, duration, vat=F.lit(""))
+    return _publish_promotions(spark, "webinar_list_promotions", data_dir, rows, out_dir)
 
 
 def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,10 +232,17 @@ def segments(classified: DataFrame, new_emails: DataFrame) -> DataFrame:
     return flagged.select(F.explode(names).alias("segment"), "email", "status")
 
 
-def segment_exports(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Named lead subsets of one run for sales and marketing exports."""
-    return segments(inputs.reported(spark, data_dir, as_of),
+def segment_exports(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                    out_dir: str | None = None) -> DataFrame:
+    """Named lead subsets of one run for sales and marketing exports, written
+    under ``run_date`` and ``segment`` folders and read back."""
+    root = output_dir(spark, "segment_exports", data_dir, out_dir)
+    rows = segments(inputs.reported(spark, data_dir, as_of),
                     new_lead_rows(spark, data_dir, _previous_day(as_of)))
+    day = F.to_date(F.lit(str(as_of)))
+    files.write_partitioned(rows.withColumn("run_date", day), root, ["run_date", "segment"])
+    return (spark.read.parquet(root).where(F.col("run_date") == day)
+            .select("segment", "email", "status"))
 
 
 def _snapshot_sql(day: str) -> str:
