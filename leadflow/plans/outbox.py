@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from leadflow.functions.keys import STAFF_DOMAINS_B, email_key, in_domains, is_blank
-from leadflow.operators import crma, crmb, delivery, experiment, outbox
+from leadflow.operators import crma, crmb, delivery, experiment, history, outbox
 from leadflow.operators.funnel import UNCLASSIFIED
 from leadflow.plans import inputs
 from leadflow.plans.inputs import DEFAULT_AS_OF, DEFAULT_RUN_DATE, next_day
@@ -140,9 +140,22 @@ def _previous_day(day) -> str:
     return (dt.date.fromisoformat(str(day)) - dt.timedelta(days=1)).isoformat()
 
 
+def lead_emails_on(spark, data_dir, day) -> DataFrame:
+    """Emails that were consolidated leads at the end of ``day``.
+
+    Only membership matters here, so it comes from each email's first
+    delivery times (one aggregate over the contact rows) instead of a full
+    ingest with custom fields.
+    """
+    seen = history.first_seen(read_source(spark, data_dir, "crma_contacts"),
+                              read_source(spark, data_dir, "crmb_contacts"))
+    present, _ = history.presence(F.to_date(F.lit(next_day(day))))
+    return seen.where(present).select("email")
+
+
 def new_lead_rows(spark, data_dir, run_date) -> DataFrame:
     today = snapshot_leads(spark, data_dir, run_date)
-    yesterday = snapshot_leads(spark, data_dir, _previous_day(run_date)).select("email")
+    yesterday = lead_emails_on(spark, data_dir, _previous_day(run_date))
     return today.join(yesterday, "email", "left_anti")
 
 
