@@ -85,11 +85,13 @@ def crma_channel_backfill(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
     return updates
 
 
-def orphan_channel_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unset channel-export contacts that are not CRM A leads."""
+def orphan_channel_updates(spark: SparkSession, data_dir: str,
+                           leads: DataFrame | None = None) -> DataFrame:
+    """Unset channel-export contacts that are not CRM A leads (of ``leads``,
+    by default the consolidated leads)."""
     unset = outbox.channel_keys(read_source(spark, data_dir, "channel_state"), unset_only=True)
-    leads = inputs.consolidated_leads(spark, data_dir).where(F.col("agency") == crma.AGENCY)
-    return unset.join(leads.select("email"), "email", "left_anti")
+    leads = leads if leads is not None else inputs.consolidated_leads(spark, data_dir)
+    return unset.join(leads.where(F.col("agency") == crma.AGENCY).select("email"), "email", "left_anti")
 
 
 def attribute_batches(classified: DataFrame, size: int = ATTRIBUTE_BATCH) -> DataFrame:
