@@ -47,14 +47,26 @@ def lead_rows(contacts: DataFrame, domains=STAFF_DOMAINS_A) -> DataFrame:
             .withColumn("email_key", key))
 
 
-def best_list_member(rows: DataFrame) -> DataFrame:
-    """One row per email key: the best list (priority order), then smallest seq."""
+# Columns of the winning list member that a lead is built from.
+MEMBER_COLUMNS = ["contact_id", "list_id", "seq", "first_name", "last_name", "phone"]
+
+
+def best_member(only: F.Column | None = None) -> F.Column:
+    """Aggregate: the member row on the best list (priority order), then
+    smallest seq.  Rows where ``only`` is false do not compete (a null
+    ordering is skipped), so the same aggregate serves a mixed-source group."""
     priority = _list_lookup([(lid, i) for i, (lid, _) in enumerate(LIST_FORMS)])
     rank = F.struct(F.try_element_at(priority, F.col("list_id")), F.col("seq"))
-    keep = ["contact_id", "list_id", "seq", "first_name", "last_name", "phone"]
-    return (rows.groupBy("email_key")
-            .agg(F.min_by(F.struct(*keep), rank).alias("w"))
-            .select(F.col("email_key").alias("email"), *[F.col(f"w.{c}").alias(c) for c in keep]))
+    if only is not None:
+        rank = F.when(only, rank)
+    return F.min_by(F.struct(*MEMBER_COLUMNS), rank)
+
+
+def best_list_member(rows: DataFrame) -> DataFrame:
+    """One row per email key: the best list (priority order), then smallest seq."""
+    return (rows.groupBy("email_key").agg(best_member().alias("w"))
+            .select(F.col("email_key").alias("email"),
+                    *[F.col(f"w.{c}").alias(c) for c in MEMBER_COLUMNS]))
 
 
 def tagged_values(values: DataFrame, fields: DataFrame) -> DataFrame:
@@ -80,7 +92,12 @@ def latest_answers(tagged: DataFrame, tags: dict[str, str]) -> DataFrame:
 
 def conform_leads(contacts: DataFrame, values: DataFrame, fields: DataFrame) -> DataFrame:
     """CRM A lead table: one row per email key in the shared lead columns."""
-    winners = best_list_member(lead_rows(contacts))
+    return leads_from_members(best_list_member(lead_rows(contacts)), values, fields)
+
+
+def leads_from_members(winners: DataFrame, values: DataFrame, fields: DataFrame) -> DataFrame:
+    """Lead rows from one winning member per email (``email`` plus
+    ``MEMBER_COLUMNS``) and the contacts' custom-field answers."""
     tags = dict(ANSWER_TAGS, custom_phone=PHONE_TAG)
     # Answers are reduced to one row per contact before the shuffle, so
     # joining them to the winning contacts moves one row per contact.

@@ -41,18 +41,32 @@ def blank_email_rows(contacts: DataFrame) -> DataFrame:
     return contacts.where(is_blank("email"))
 
 
+def membership(only: F.Column | None = None) -> list[F.Column]:
+    """Aggregates ``in_complete``, ``in_missing`` and ``w`` (latest read overall).
+
+    Rows where ``only`` is false are ignored (null inputs and orderings are
+    skipped), so a group holding no such rows yields nulls throughout."""
+    def gate(c: F.Column) -> F.Column:
+        return c if only is None else F.when(only, c)
+    latest = F.struct("seq", "list_id", "attributes")
+    return [F.bool_or(gate(F.col("list_id") == COMPLETE_LIST)).alias("in_complete"),
+            F.bool_or(gate(F.col("list_id") == MISSING_LIST)).alias("in_missing"),
+            F.max_by(latest, gate(F.col("seq"))).alias("w")]
+
+
 def members_per_key(rows: DataFrame) -> DataFrame:
     """Per email key: membership of both lists and the latest read overall."""
-    latest = F.struct("seq", "list_id", "attributes")
-    return rows.groupBy("email_key").agg(
-        F.bool_or(F.col("list_id") == COMPLETE_LIST).alias("in_complete"),
-        F.bool_or(F.col("list_id") == MISSING_LIST).alias("in_missing"),
-        F.max_by(latest, F.col("seq")).alias("w"))
+    return rows.groupBy("email_key").agg(*membership())
 
 
 def conform_leads(contacts: DataFrame) -> DataFrame:
     """CRM B lead table: one row per email key; a key in both lists is dropped."""
-    per_key = members_per_key(lead_rows(contacts))
+    return leads_from_members(members_per_key(lead_rows(contacts)))
+
+
+def leads_from_members(per_key: DataFrame) -> DataFrame:
+    """Lead rows from the per-key membership (``email_key``, ``in_complete``,
+    ``in_missing``, ``w``); a key on both lists yields no lead."""
     forms = []
     for lid, name in LIST_FORMS:
         forms += [F.lit(lid), F.lit(name)]

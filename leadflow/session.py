@@ -8,12 +8,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every leadflow session relies on: UTC wall clock for all date
-# logic, adaptive execution for runtime re-planning and skew handling.
+# logic, adaptive execution for runtime re-planning and skew handling, and
+# RocksDB for streaming state (one row per email or request, kept on local
+# disk with changelog checkpoints instead of on the executor heap).
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -17,14 +17,21 @@ from pyspark.sql.types import StructType
 from leadflow import schemas
 from leadflow.session import ensure_utc
 from leadflow.sources import files
+from leadflow.sources.tables import table_path
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A landed source table read as a stream of new Parquet files."""
+    """A landed source table read as a stream of new Parquet files.
+
+    A table landed as a folder (``<name>.parquet/``) streams every file that
+    arrives in it; a table landed as one file streams that file.
+    """
     ensure_utc(spark)
-    return (spark.readStream.schema(schemas.SOURCES[name])
-            .option("pathGlobFilter", f"{name}.parquet")
-            .parquet(data_dir))
+    reader = spark.readStream.schema(schemas.SOURCES[name])
+    path = table_path(data_dir, name)
+    if files.is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],

@@ -138,52 +138,76 @@ def latest_per_key(df: DataFrame, key: str) -> DataFrame:
             .select(key, *[F.col(f"r.{c}").alias(c) for c in cols]))
 
 
+def lead_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per email key, the running state both CRMs' lead rules need.
+
+    A streaming aggregation keyed by email key: CRM A's best list member
+    (``a_w``) and CRM B's list membership and latest read (``in_complete``,
+    ``in_missing``, ``w``), each computed over its own source's rows only.
+    The state store holds one row per email, so a micro-batch touches the
+    state of the emails it carries and never rescans earlier rows.
+    """
+    a = crma.lead_rows(table_stream(spark, data_dir, "crma_contacts")).withColumn("_src", F.lit("a"))
+    b = crmb.lead_rows(table_stream(spark, data_dir, "crmb_contacts")).withColumn("_src", F.lit("b"))
+    rows = a.unionByName(b, allowMissingColumns=True)
+    return rows.groupBy("email_key").agg(
+        crma.best_member(F.col("_src") == "a").alias("a_w"),
+        *crmb.membership(F.col("_src") == "b"))
+
+
+def leads_from_state(state: DataFrame, values: DataFrame, fields: DataFrame) -> DataFrame:
+    """Consolidated leads of the emails in ``state`` (rows of ``lead_state_stream``)."""
+    winners = state.where(F.col("a_w").isNotNull()).select(
+        F.col("email_key").alias("email"), *[F.col(f"a_w.{c}").alias(c) for c in crma.MEMBER_COLUMNS])
+    a_leads = crma.leads_from_members(winners, values, fields)
+    b_leads = crmb.leads_from_members(state.where(F.col("w").isNotNull()))
+    return consolidate(a_leads, b_leads)[0]
+
+
 def stream_funnel(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                   out_dir: str | None = None) -> DataFrame:
     """Refresh lead statuses and write-back as contact rows arrive.
 
-    Each micro-batch lands its raw rows, then recomputes the consolidated
-    lead and status of only the emails it touched, from every landed row of
-    those emails, and appends them (a withheld email gets a tombstone).  The
-    status table is the latest row per email.  Trials expire without any new
-    row, so the daily batch run still re-labels leads as dates pass.
+    The per-email lead state is a streaming aggregation (see
+    ``lead_state_stream``).  Each micro-batch writes the state rows it
+    changed under its batch id and reads them back, so everything after the
+    stateful step starts from files; it then consolidates and classifies
+    exactly those emails and appends them to the status log (an email that
+    no longer yields a lead, e.g. now claimed by both agencies, gets a
+    tombstone).  The status table is the latest row per email.  Trials
+    expire without any new row, so the daily batch run still re-labels
+    leads as dates pass.
     """
     root = output_dir(spark, "stream_funnel", data_dir, out_dir)
-    land_a, land_b, log = f"{root}/landing/crma", f"{root}/landing/crmb", f"{root}/status_log"
+    changed, log = f"{root}/lead_state", f"{root}/status_log"
     accounts = inputs.latest_accounts(spark, data_dir)
     values = read_source(spark, data_dir, "crma_field_values")
     fields = read_source(spark, data_dir, "crma_fields")
-    a_stream = table_stream(spark, data_dir, "crma_contacts").withColumn("_src", F.lit("a"))
-    b_stream = table_stream(spark, data_dir, "crmb_contacts").withColumn("_src", F.lit("b"))
-    a_cols = [f.name for f in a_stream.schema.fields if f.name != "_src"]
-    b_cols = [f.name for f in b_stream.schema.fields if f.name != "_src"]
-    merged = a_stream.unionByName(b_stream, allowMissingColumns=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.where(F.col("_src") == "a").select(*a_cols), land_a, batch_id)
-        write_batch(batch.where(F.col("_src") == "b").select(*b_cols), land_b, batch_id)
-        keys = batch.select(email_key("email").alias("_key")).where("_key IS NOT NULL").distinct()
-        upto = F.col("batch_id") <= batch_id
-        rows_a = (spark.read.parquet(land_a).where(upto).drop("batch_id")
-                  .join(keys, email_key("email") == F.col("_key"), "left_semi"))
-        rows_b = (spark.read.parquet(land_b).where(upto).drop("batch_id")
-                  .join(keys, email_key("email") == F.col("_key"), "left_semi"))
-        leads, _ = consolidate(crma.conform_leads(rows_a, values, fields), crmb.conform_leads(rows_b))
-        status = funnel.classify(leads, accounts, as_of).select(
+        write_batch(batch, changed, batch_id)
+        state = (spark.read.parquet(changed).where(F.col("batch_id") == batch_id)
+                 .drop("batch_id"))
+        status = funnel.classify(leads_from_state(state, values, fields), accounts, as_of).select(
             "email", "agency", "arm", "status", F.lit(True).alias("present"))
-        gone = keys.withColumnRenamed("_key", "email").join(
-            status.select("email"), "email", "left_anti").select(
-            "email", *[F.lit(None).cast("string").alias(c) for c in ("agency", "arm", "status")],
-            F.lit(False).alias("present"))
+        gone = (state.select(F.col("email_key").alias("email"))
+                .join(status.select("email"), "email", "left_anti")
+                .select("email", *[F.lit(None).cast("string").alias(c)
+                                   for c in ("agency", "arm", "status")],
+                        F.lit(False).alias("present")))
         write_batch(status.unionByName(gone), log, batch_id)
         # Write-back for the touched leads: CRM A status fields and CRM B attributes.
-        touched = status.where(F.col("status") != funnel.UNCLASSIFIED)
+        touched = (spark.read.parquet(log).where(F.col("batch_id") == batch_id)
+                   .where(F.col("present") & (F.col("status") != funnel.UNCLASSIFIED)))
         write_batch(touched.where(F.col("agency") == crma.AGENCY)
                     .select("email", F.col("status").alias("value")), f"{root}/outbox/crm_a_status", batch_id)
         write_batch(outbox.attribute_rows(touched.where(F.col("agency") == crmb.AGENCY)),
                     f"{root}/outbox/crm_b_attributes", batch_id)
 
-    run_available(merged, handle, f"{root}/_checkpoint")
+    query = (lead_state_stream(spark, data_dir).writeStream.outputMode("update")
+             .foreachBatch(handle).option("checkpointLocation", f"{root}/_checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
     latest = latest_per_key(spark.read.parquet(log), "email")
     return latest.where(F.col("present")).select("email", "agency", "status")
 
