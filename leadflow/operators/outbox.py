@@ -26,7 +26,12 @@ def batch_rows(df: DataFrame, size: int, key: str = "email", shards: int | None
     exactly one ``batch_no``; only a shard's last batch can be short.  The
     per-shard counts have one row per shard, so broadcasting them is bounded.
     ``shards=1`` reproduces fixed-size batches over one sorted sequence.
+
+    The input is checkpointed first (to the shared checkpoint folder): the
+    row count, the per-shard batch counts and the numbered rows then read
+    the same files instead of recomputing the input's lineage three times.
     """
+    df = df.checkpoint(eager=True)
     if shards:
         n = F.lit(shards)
     else:

@@ -10,7 +10,7 @@ from leadflow.operators import experiment as ops
 from leadflow.operators import funnel, reports
 from leadflow.plans import inputs, jobs
 from leadflow.plans.inputs import DEFAULT_AS_OF
-from leadflow.plans.publish import publish
+from leadflow.plans.publish import publish, read_table
 from leadflow.session import output_dir
 from leadflow.sources import files
 from leadflow.sources.tables import read_source
@@ -104,18 +104,24 @@ def trial_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     Also writes, under ``as_of``: the uniqueness check of the assigned leads
     (emails claimed by both agencies), the channel mismatch warnings of the
     trial leads, and the CRM status and channel updates built from their
-    assigned arms.
+    assigned arms.  The assigned and the classified leads are each written
+    once and read back, so every output reuses one computation and a lost
+    executor recomputes from files.
     """
     root = output_dir(spark, "trial_report", data_dir, out_dir)
-    classified = _arm_status(spark, data_dir, as_of, business_only=True)
     leads, conflicts = inputs.consolidated(spark, data_dir)
-    arms = assigned_leads(spark, data_dir, leads=leads).select("email", "arm")
-    mismatches = funnel.channel_mismatches(
-        leads.drop("arm").join(arms, "email"), inputs.latest_accounts(spark, data_dir, True), as_of)
+    files.write_snapshot(assigned_leads(spark, data_dir, leads=leads).drop("source"),
+                         f"{root}/assigned", as_of)
+    assigned = read_table(spark, f"{root}/assigned", as_of)
+    business = inputs.latest_accounts(spark, data_dir, True)
+    files.write_snapshot(funnel.classify(assigned, business, as_of), f"{root}/classified", as_of)
+    classified = (read_table(spark, f"{root}/classified", as_of)
+                  .where(F.col("status") != funnel.UNCLASSIFIED))
+    mismatches = funnel.channel_mismatches(assigned, business, as_of)
     report = publish(spark, "trial_report", data_dir, reports.status_by_arm(classified),
                      {"checks/conflicting_emails": conflicts, "checks/channel_mismatches": mismatches},
                      run_date=as_of, out_dir=root)
-    jobs.write_crm_updates(spark, data_dir, classified, root, as_of)
+    jobs.write_crm_updates(spark, data_dir, classified, root, as_of, assigned)
     return report
 
 
