@@ -367,3 +367,16 @@ SEGMENT_EXPORTS_SQL = (
     "AND form IN ('complete', 'missing', 'calendly', 'whatsup')\n"
     "UNION ALL SELECT 'sales_arm', email, status FROM r WHERE arm = 'Business_Sales'\n"
     "UNION ALL SELECT 'new', email, status FROM r WHERE email IN (SELECT email FROM new_today)")
+
+# Populations of the batch jobs (every column but ``batch_no``; which rows
+# share a batch is not fixed, so tests check the batch rules separately).
+CRMB_ATTRIBUTE_POPULATION_SQL = inputs.funnel_sql("""
+SELECT email,
+  CASE arm WHEN 'Test' THEN '' WHEN 'Business_Sales' THEN 'Sales' WHEN 'Online' THEN 'Sales'
+    WHEN 'Control' THEN 'Sales' END AS channel,
+  status
+FROM classified WHERE agency = 'agency_b' AND status <> 'Unclassified'""")
+
+CRMB_LIST_REMOVAL_POPULATION_SQL = """
+SELECT lower(trim(email)) AS email, 22 AS list_id FROM crmb_contacts WHERE email IS NOT NULL
+GROUP BY lower(trim(email)) HAVING bool_or(list_id = 21) AND bool_or(list_id = 22)"""

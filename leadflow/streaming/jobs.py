@@ -205,7 +205,7 @@ def stream_funnel(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                     f"{root}/outbox/crm_b_attributes", batch_id)
 
     query = (lead_state_stream(spark, data_dir).writeStream.outputMode("update")
-             .foreachBatch(handle).option("checkpointLocation", f"{root}/_checkpoint")
+             .foreachBatch(handle).option("checkpointLocation", f"{root}/_lead_state_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
     latest = latest_per_key(spark.read.parquet(log), "email")
