@@ -13,11 +13,12 @@ from leadflow.plans.inputs import DEFAULT_AS_OF
 from leadflow.plans.publish import publish, read_table
 from leadflow.session import output_dir
 from leadflow.sources import files
-from leadflow.sources.tables import read_source
+from leadflow.sources.tables import read_source_or_empty
 
 
 def _prior(spark, data_dir):
-    return read_source(spark, data_dir, "prior_arms")
+    """The stored trial archive; empty on the first run."""
+    return read_source_or_empty(spark, data_dir, "prior_arms")
 
 
 def assigned_leads(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,

@@ -16,7 +16,7 @@ from leadflow.plans.requests import (CRM_A_FIELD, CRM_B_ATTRIBUTES, CRM_B_REMOVA
                                      field_requests, promote_once, write_outbox)
 from leadflow.session import output_dir
 from leadflow.sources import files
-from leadflow.sources.tables import read_source
+from leadflow.sources.tables import read_source, read_source_or_empty
 
 # Batch caps of the remote APIs.
 ATTRIBUTE_BATCH = 100
@@ -167,7 +167,7 @@ def new_leads(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE) ->
 
 
 def promo_rows(spark, data_dir, run_date, promo, duration) -> DataFrame:
-    stored = experiment.stored_arms(read_source(spark, data_dir, "prior_arms"))
+    stored = experiment.stored_arms(read_source_or_empty(spark, data_dir, "prior_arms"))
     blocked = stored.where(F.col("stored_arm").isin(list(NO_PROMO_ARMS))).select("email", "agency")
     leads = new_lead_rows(spark, data_dir, run_date).join(blocked, ["email", "agency"], "left_anti")
     return outbox.promotion_rows(leads, promo, duration)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadflow import schemas
 from leadflow.session import ensure_utc
+from leadflow.sources.files import read_or_empty
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -24,6 +25,12 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
+def read_source_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``read_source``, but a table not landed yet (a first run) reads as empty."""
+    ensure_utc(spark)
+    return read_or_empty(spark, table_path(data_dir, name), schemas.SOURCES[name])
+
+
 class Sources:
     """Lazy accessors for every source table of one data folder."""
 

@@ -12,7 +12,7 @@ from leadflow.operators.leads import consolidate
 from leadflow.plans import inputs
 from leadflow.plans.inputs import DEFAULT_AS_OF
 from leadflow.session import output_dir
-from leadflow.sources.tables import read_source
+from leadflow.sources.tables import read_source, read_source_or_empty
 from leadflow.streaming.common import earlier_batches, run_available, table_stream, write_batch
 
 ARRIVAL = T.StructType([
@@ -68,7 +68,7 @@ def stream_enrolment(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
     """Give each arriving (email, agency) a stable arm and append it to the archive once."""
     root = output_dir(spark, "stream_enrolment", data_dir, out_dir)
     archive = f"{root}/archive"
-    stored = experiment.stored_arms(read_source(spark, data_dir, "prior_arms"))
+    stored = experiment.stored_arms(read_source_or_empty(spark, data_dir, "prior_arms"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         pairs = batch.select("email", "agency").distinct()
