@@ -55,3 +55,16 @@ def earlier_batches(spark: SparkSession, path: str, schema: StructType, batch_id
         {"type": "struct", "fields": [{"name": "batch_id", "type": "long", "nullable": True,
                                        "metadata": {}}]}).fields[0]])
     return files.read_or_empty(spark, path, full).where(F.col("batch_id") < batch_id)
+
+
+def unseen(rows: DataFrame, earlier: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of this batch whose keys no earlier batch wrote.
+
+    The earlier table is first narrowed to this batch's keys with a
+    semi-join whose small side is the batch's distinct keys (broadcast by
+    adaptive execution), so the accumulated table is scanned and probed in
+    place rather than shuffled for every micro-batch; the batch then drops
+    the few keys found.
+    """
+    found = earlier.select(*keys).join(rows.select(*keys).distinct(), keys, "left_semi")
+    return rows.join(found, keys, "left_anti")

@@ -13,7 +13,8 @@ from leadflow.plans import inputs
 from leadflow.plans.inputs import DEFAULT_AS_OF
 from leadflow.session import output_dir
 from leadflow.sources.tables import read_source, read_source_or_empty
-from leadflow.streaming.common import earlier_batches, run_available, table_stream, write_batch
+from leadflow.streaming.common import (earlier_batches, run_available, table_stream, unseen,
+                                       write_batch)
 
 ARRIVAL = T.StructType([
     T.StructField("email", T.StringType()), T.StructField("agency", T.StringType()),
@@ -50,8 +51,7 @@ def stream_new_leads(spark: SparkSession, data_dir: str, out_dir: str | None = N
                  .agg(F.min_by(F.struct("agency", "list_id", "fetched_at"),
                                F.struct("fetched_at", "source_rank", "seq")).alias("r"))
                  .select("email", "r.agency", "r.list_id", F.col("r.fetched_at").alias("first_seen_at")))
-        seen = earlier_batches(spark, emitted, ARRIVAL, batch_id).select("email")
-        fresh = first.join(seen, "email", "left_anti")
+        fresh = unseen(first, earlier_batches(spark, emitted, ARRIVAL, batch_id), ["email"])
         write_batch(fresh, emitted, batch_id)
         write_batch(outbox.promotion_rows(fresh, "WELCOME30", "30", vat=F.lit("")),
                     f"{root}/promotion_outbox", batch_id)
@@ -72,8 +72,7 @@ def stream_enrolment(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         pairs = batch.select("email", "agency").distinct()
-        known = earlier_batches(spark, archive, ENROLLED, batch_id).select("email", "agency")
-        fresh = pairs.join(known, ["email", "agency"], "left_anti")
+        fresh = unseen(pairs, earlier_batches(spark, archive, ENROLLED, batch_id), ["email", "agency"])
         write_batch(experiment.assign(fresh, stored, seed).select("email", "agency", "arm"),
                     archive, batch_id)
 
@@ -95,8 +94,8 @@ def stream_user_stats(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         users = engagement.first_per_user(engagement.flatten(engagement.reply_records(batch)))
-        known = earlier_batches(spark, table, STATS_KEPT, batch_id).select("email")
-        write_batch(users.join(known, "email", "left_anti"), table, batch_id)
+        write_batch(unseen(users, earlier_batches(spark, table, STATS_KEPT, batch_id), ["email"]),
+                    table, batch_id)
 
     run_available(table_stream(spark, data_dir, "stats_responses"), handle, f"{root}/_checkpoint")
     return spark.read.parquet(table).select(*STATS_KEPT.fieldNames())

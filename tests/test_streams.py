@@ -50,3 +50,25 @@ def test_stream_funnel_follows_growing_tables(spark, sf, tmp_path):
     assert first != grown
 
     assert _rows(streams.stream_funnel(spark, data, out_dir=out)) == grown
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_arrival_streams_over_growing_tables(spark, sf, tmp_path):
+    src = oracle.sf_dir(sf)
+    data = str(tmp_path / "landing")
+    for name in STATIC + ("prior_arms",):
+        spark.read.parquet(os.path.join(src, f"{name}.parquet")).write.parquet(
+            os.path.join(data, f"{name}.parquet"))
+    new_out, enrol_out = str(tmp_path / "new"), str(tmp_path / "enrol")
+    for part in (0, 1):
+        _land(spark, src, data, part)
+        emitted = streams.stream_new_leads(spark, data, out_dir=new_out)
+        archive = streams.stream_enrolment(spark, data, out_dir=enrol_out)
+
+    con = oracle.duck(src)
+    want = {r[0] for r in con.execute(streams.STREAM_NEW_LEADS_SQL).fetchall()}
+    got = [r.email for r in emitted.select("email").collect()]
+    assert len(got) == len(set(got)) and set(got) == want
+    promos = [r.email for r in spark.read.parquet(f"{new_out}/promotion_outbox").collect()]
+    assert sorted(promos) == sorted(got)
+    oracle.assert_same(archive, con, streams.STREAM_ENROLMENT_SQL)
