@@ -13,12 +13,14 @@ from leadflow.plans import inputs
 from leadflow.plans.inputs import DEFAULT_AS_OF
 from leadflow.session import output_dir
 from leadflow.sources.tables import read_source, read_source_or_empty
-from leadflow.streaming.common import (earlier_batches, run_available, table_stream, unseen,
-                                       write_batch)
+from leadflow.sources import files
+from leadflow.streaming.common import (earlier_batches, keyed_first_seen, new_keys, run_available,
+                                       table_stream, unseen, write_batch)
 
 ARRIVAL = T.StructType([
     T.StructField("email", T.StringType()), T.StructField("agency", T.StringType()),
     T.StructField("list_id", T.IntegerType()), T.StructField("first_seen_at", T.TimestampType())])
+ARRIVAL_WRITTEN = T.StructType(ARRIVAL.fields + [T.StructField("batch_id", T.LongType())])
 
 
 def lead_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,25 +40,27 @@ def lead_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_new_leads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Emit each lead email once, on its first delivery by any CRM.
 
-    Per micro-batch the first row of each email (earliest time, CRM A before
-    CRM B, then smallest seq) is kept; emails emitted by earlier batches are
-    dropped; the rest is appended to the emitted table and to the promotion
-    outbox.  The emitted table is the state, so a restart never re-emits.
+    A keyed streaming aggregation keeps, per email, its first row (earliest
+    time, CRM A before CRM B, then smallest seq) and the micro-batch it
+    first arrived in.  Each batch appends the emails first seen in it to the
+    emitted table and then, from the written rows, to the promotion outbox.
+    The state lives in the stream checkpoint, so a restart never re-emits.
     """
     root = output_dir(spark, "stream_new_leads", data_dir, out_dir)
     emitted = f"{root}/emitted"
+    first_row = F.min_by(F.struct("agency", "list_id", "fetched_at"),
+                         F.struct("fetched_at", "source_rank", "seq")).alias("r")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        first = (batch.groupBy("email")
-                 .agg(F.min_by(F.struct("agency", "list_id", "fetched_at"),
-                               F.struct("fetched_at", "source_rank", "seq")).alias("r"))
-                 .select("email", "r.agency", "r.list_id", F.col("r.fetched_at").alias("first_seen_at")))
-        fresh = unseen(first, earlier_batches(spark, emitted, ARRIVAL, batch_id), ["email"])
+        fresh = new_keys(batch).select("email", "r.agency", "r.list_id",
+                                       F.col("r.fetched_at").alias("first_seen_at"))
         write_batch(fresh, emitted, batch_id)
-        write_batch(outbox.promotion_rows(fresh, "WELCOME30", "30", vat=F.lit("")),
+        written = files.read_partition(spark, emitted, ARRIVAL_WRITTEN, batch_id=batch_id)
+        write_batch(outbox.promotion_rows(written, "WELCOME30", "30", vat=F.lit("")),
                     f"{root}/promotion_outbox", batch_id)
 
-    run_available(lead_arrivals(spark, data_dir), handle, f"{root}/_checkpoint")
+    run_available(keyed_first_seen(lead_arrivals(spark, data_dir), ["email"], first_row), handle,
+                  f"{root}/_first_seen_checkpoint", output_mode="update")
     return spark.read.parquet(emitted).select("email", "agency", "list_id", "first_seen_at")
 
 
@@ -65,18 +69,23 @@ ENROLLED = T.StructType([T.StructField(c, T.StringType()) for c in ("email", "ag
 
 def stream_enrolment(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
                      out_dir: str | None = None) -> DataFrame:
-    """Give each arriving (email, agency) a stable arm and append it to the archive once."""
+    """Give each arriving (email, agency) a stable arm and append it to the archive once.
+
+    The pairs already archived are the keys of a streaming aggregation, so
+    a batch appends exactly the pairs first seen in it; the arm depends on
+    the pair and the stored arms only, never on batch boundaries.
+    """
     root = output_dir(spark, "stream_enrolment", data_dir, out_dir)
     archive = f"{root}/archive"
     stored = experiment.stored_arms(read_source_or_empty(spark, data_dir, "prior_arms"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pairs = batch.select("email", "agency").distinct()
-        fresh = unseen(pairs, earlier_batches(spark, archive, ENROLLED, batch_id), ["email", "agency"])
+        fresh = new_keys(batch).select("email", "agency")
         write_batch(experiment.assign(fresh, stored, seed).select("email", "agency", "arm"),
                     archive, batch_id)
 
-    run_available(lead_arrivals(spark, data_dir), handle, f"{root}/_checkpoint")
+    run_available(keyed_first_seen(lead_arrivals(spark, data_dir), ["email", "agency"]), handle,
+                  f"{root}/_first_seen_checkpoint", output_mode="update")
     return spark.read.parquet(archive).select("email", "agency", "arm")
 
 
