@@ -68,6 +68,14 @@ def channel_keys(state: DataFrame, unset_only: bool = False) -> DataFrame:
     return rows.select("email").distinct()
 
 
+def channel_key_flags(state: DataFrame) -> DataFrame:
+    """Distinct email keys of the channel export with ``unset``: whether the
+    key has at least one null or empty channel (``channel_keys`` in one pass)."""
+    unset = F.col("sales_channel").isNull() | (F.col("sales_channel") == "")
+    return (state.withColumn("email", email_key("email"))
+            .groupBy("email").agg(F.max(unset).alias("unset")))
+
+
 def field_updates(leads: DataFrame, id_map: DataFrame, catalog: DataFrame, tag: str,
                   value: Column) -> DataFrame:
     """One update of field ``tag`` per lead that has a CRM A contact id.
@@ -75,10 +83,18 @@ def field_updates(leads: DataFrame, id_map: DataFrame, catalog: DataFrame, tag:
     The field id comes from the tag-to-id catalog (one row per tag of the CRM's
     field dictionary, small by nature), joined on the tag.
     """
-    return (leads.join(id_map.select("email", "contact_id"), "email", "inner")
-            .withColumn("tag", F.lit(tag))
+    return tagged_field_updates(leads.select("email", F.lit(tag).alias("tag"), value.alias("value")),
+                                id_map, catalog)
+
+
+def tagged_field_updates(updates: DataFrame, id_map: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One update per (email, tag, value) row whose email has a CRM A contact id.
+
+    Several fields of the same leads share one join with the id map.
+    """
+    return (updates.join(id_map.select("email", "contact_id"), "email", "inner")
             .join(F.broadcast(catalog.select("tag", "field_id")), "tag", "inner")
-            .select("email", "contact_id", "field_id", value.alias("value")))
+            .select("email", "contact_id", "field_id", "value"))
 
 
 def field_update_body() -> Column:

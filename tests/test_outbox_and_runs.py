@@ -10,7 +10,7 @@ import oracle
 from helpers import T0, frame
 from leadflow.functions.arms import arm_from_unit, draw_unit
 from leadflow.operators import delivery, outbox
-from leadflow.plans import jobs, outbox as outbox_plans
+from leadflow.plans import inputs, jobs, outbox as outbox_plans
 from leadflow.streaming import jobs as streams
 
 
@@ -106,3 +106,25 @@ def test_stream_restart_repeats_nothing(spark, small_dir, tmp_path):
     assert again.count() == first == again.select("email").distinct().count()
     outbox_rows = spark.read.parquet(f"{out}/promotion_outbox")
     assert outbox_rows.count() == first
+
+
+def test_channel_key_flags_match_channel_keys(spark):
+    state = spark.createDataFrame([("a@x.test", None), ("b@x.test", ""), ("c@x.test", "Sales"),
+                                   ("d@x.test", " Sales"), ("C@x.test", ""), ("d@x.test", "Sales")],
+                                  "email string, sales_channel string")
+    flags = outbox.channel_key_flags(state).collect()
+    assert sorted(r.email for r in flags) == sorted(r.email for r in outbox.channel_keys(state).collect())
+    assert (sorted(r.email for r in flags if r.unset)
+            == sorted(r.email for r in outbox.channel_keys(state, unset_only=True).collect()))
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_combined_field_updates_equal_status_plus_channel(spark, sf):
+    data = oracle.sf_dir(sf)
+    classified = inputs.classified(spark, data)
+    both = outbox_plans.crma_field_updates(spark, data, classified)
+    apart = (outbox_plans.status_updates(spark, data, classified).drop("use_defaults")
+             .unionByName(outbox_plans.channel_backfill(spark, data, classified)))
+    assert both.columns == apart.columns
+    assert oracle.rows_of_spark(both) == oracle.rows_of_spark(apart)
+    assert both.count() > 0
