@@ -1,10 +1,11 @@
 """Building blocks of the incremental jobs.
 
 Landed tables are read as file streams.  Each micro-batch writes its rows
-under its own ``batch_id`` partition with dynamic overwrite, and reads the
-state of *earlier* batches only, so a replayed batch (after a failure, with
-the same id) rewrites exactly the same rows.  Progress lives in the stream
-checkpoint below the job's output folder.
+under its own ``batch_id`` partition with dynamic overwrite, so a replayed
+batch (after a failure, with the same id) rewrites exactly the same rows.
+What a job must remember between batches (keys already emitted, per-key
+state) is kept by Spark's state store; it and the progress live in the
+stream checkpoint below the job's output folder.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import StructType
 
 from leadflow import schemas
 from leadflow.session import ensure_utc
@@ -71,24 +71,3 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write a micro-batch's rows as partition ``batch_id`` (idempotent on replay)."""
     files.write_partitioned(df.withColumn("batch_id", F.lit(batch_id).cast("long")), path,
                             ["batch_id"])
-
-
-def earlier_batches(spark: SparkSession, path: str, schema: StructType, batch_id: int) -> DataFrame:
-    """State written by batches before ``batch_id``."""
-    full = StructType(schema.fields + [StructType.fromJson(
-        {"type": "struct", "fields": [{"name": "batch_id", "type": "long", "nullable": True,
-                                       "metadata": {}}]}).fields[0]])
-    return files.read_or_empty(spark, path, full).where(F.col("batch_id") < batch_id)
-
-
-def unseen(rows: DataFrame, earlier: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of this batch whose keys no earlier batch wrote.
-
-    The earlier table is first narrowed to this batch's keys with a
-    semi-join whose small side is the batch's distinct keys (broadcast by
-    adaptive execution), so the accumulated table is scanned and probed in
-    place rather than shuffled for every micro-batch; the batch then drops
-    the few keys found.
-    """
-    found = earlier.select(*keys).join(rows.select(*keys).distinct(), keys, "left_semi")
-    return rows.join(found, keys, "left_anti")

@@ -14,8 +14,8 @@ from leadflow.plans.inputs import DEFAULT_AS_OF
 from leadflow.session import output_dir
 from leadflow.sources.tables import read_source, read_source_or_empty
 from leadflow.sources import files
-from leadflow.streaming.common import (earlier_batches, keyed_first_seen, new_keys, run_available,
-                                       table_stream, unseen, write_batch)
+from leadflow.streaming.common import (keyed_first_seen, new_keys, run_available, table_stream,
+                                       write_batch)
 
 ARRIVAL = T.StructType([
     T.StructField("email", T.StringType()), T.StructField("agency", T.StringType()),
@@ -97,16 +97,24 @@ STATS_KEPT = T.StructType([T.StructField("email", T.StringType()),
 
 def stream_user_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Deduplicated user stats from replies arriving as a stream; a user's first
-    record (document order) is kept and never replaced by later replies."""
+    record (document order) is kept and never replaced by later replies.
+
+    The users already written are the keys of a streaming aggregation that
+    also picks each user's first record in document order; a batch appends
+    the users first seen in it, with their first record of that batch.
+    """
     root = output_dir(spark, "stream_user_stats", data_dir, out_dir)
     table = f"{root}/users"
+    kept = [c for c in STATS_KEPT.fieldNames() if c != "email"]
+    records = engagement.flatten(engagement.reply_records(table_stream(spark, data_dir, "stats_responses")))
+    first = F.min_by(F.struct(*kept), F.col("_order")).alias("r")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        users = engagement.first_per_user(engagement.flatten(engagement.reply_records(batch)))
-        write_batch(unseen(users, earlier_batches(spark, table, STATS_KEPT, batch_id), ["email"]),
+        write_batch(new_keys(batch).select("email", *[F.col(f"r.{c}").alias(c) for c in kept]),
                     table, batch_id)
 
-    run_available(table_stream(spark, data_dir, "stats_responses"), handle, f"{root}/_checkpoint")
+    run_available(keyed_first_seen(records, ["email"], first), handle,
+                  f"{root}/_first_seen_checkpoint", output_mode="update")
     return spark.read.parquet(table).select(*STATS_KEPT.fieldNames())
 
 

@@ -72,3 +72,28 @@ def test_arrival_streams_over_growing_tables(spark, sf, tmp_path):
     promos = [r.email for r in spark.read.parquet(f"{new_out}/promotion_outbox").collect()]
     assert sorted(promos) == sorted(got)
     oracle.assert_same(archive, con, streams.STREAM_ENROLMENT_SQL)
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_user_stats_stream_over_growing_replies(spark, sf, tmp_path):
+    # Replies land in two drops split at a request time, so every reply of the
+    # first drop precedes (in document order) every reply of the second.
+    from leadflow.plans import engagement as engagement_plans
+    src = oracle.sf_dir(sf)
+    data = str(tmp_path / "landing")
+    replies = spark.read.parquet(os.path.join(src, "stats_responses.parquet"))
+    times = sorted(r[0] for r in replies.select("requested_at").distinct().collect() if r[0] is not None)
+    assert len(times) > 1
+    cut = times[len(times) // 2]
+    out = str(tmp_path / "users")
+    kept = ["email", "training_points", "last_session_points", "total_correct_answers"]
+    for drop in (F.col("requested_at") < cut, ~(F.col("requested_at") < cut) | F.col("requested_at").isNull()):
+        replies.where(drop).coalesce(1).write.mode("append").parquet(
+            os.path.join(data, "stats_responses.parquet"))
+        got = streams.stream_user_stats(spark, data, out_dir=out)
+    want = engagement_plans.user_stats_flat(spark, src).select(*kept)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+    emails = [r.email for r in got.select("email").collect()]
+    assert len(emails) == len(set(emails))
+    again = streams.stream_user_stats(spark, data, out_dir=out)
+    assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in got.collect())
