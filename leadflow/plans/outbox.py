@@ -185,10 +185,15 @@ def new_leads(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE) ->
     return new_lead_rows(spark, data_dir, run_date).select("email", "agency", "form")
 
 
-def promo_rows(spark, data_dir, run_date, promo, duration) -> DataFrame:
+def promo_rows(spark, data_dir, run_date, promo, duration,
+               new_rows: DataFrame | None = None) -> DataFrame:
+    """Promotion rows for the new leads of ``run_date`` (``new_rows`` when the
+    caller already has them), except stored Control or Test arms."""
+    if new_rows is None:
+        new_rows = new_lead_rows(spark, data_dir, run_date)
     stored = experiment.stored_arms(read_source_or_empty(spark, data_dir, "prior_arms"))
     blocked = stored.where(F.col("stored_arm").isin(list(NO_PROMO_ARMS))).select("email", "agency")
-    leads = new_lead_rows(spark, data_dir, run_date).join(blocked, ["email", "agency"], "left_anti")
+    leads = new_rows.join(blocked, ["email", "agency"], "left_anti")
     return outbox.promotion_rows(leads, promo, duration)
 
 

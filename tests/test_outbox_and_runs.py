@@ -1,5 +1,6 @@
 """Write-back batches, promotions, delivery outcomes and rerun safety."""
 
+import json
 import os
 
 import pytest
@@ -128,3 +129,21 @@ def test_combined_field_updates_equal_status_plus_channel(spark, sf):
     assert both.columns == apart.columns
     assert oracle.rows_of_spark(both) == oracle.rows_of_spark(apart)
     assert both.count() > 0
+
+
+def test_daily_run_segments_and_promotions_equal_the_separate_jobs(spark, tmp_path):
+    data = oracle.sf_dir("sf0.01")
+    out = str(tmp_path / "daily")
+    jobs.daily_funnel(spark, data, out_dir=out)
+    day = F.to_date(F.lit(str(jobs.DEFAULT_AS_OF)))
+    segs = spark.read.parquet(f"{out}/segments").where(F.col("run_date") == day)
+    want = outbox_plans.segment_exports(spark, data, out_dir=str(tmp_path / "segments"))
+    assert (oracle.rows_of_spark(segs.select("segment", "email", "status"))
+            == oracle.rows_of_spark(want))
+    promoted = (spark.read.parquet(f"{out}/outbox")
+                .where((F.col("target") == "promotion") & (F.col("run_date") == day)))
+    rows = outbox_plans.promo_rows(spark, data, "2025-06-30", outbox_plans.WELCOME_PROMO,
+                                   outbox_plans.WELCOME_DURATION)
+    sent = sorted(item["email"] for r in promoted.select("body").distinct().collect()
+                  for item in json.loads(r.body)["request"])
+    assert sent == sorted(r.email for r in rows.collect())
