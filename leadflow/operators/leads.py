@@ -13,17 +13,30 @@ def consolidate(*sources: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Union per-agency lead tables; an email claimed by two agencies is withheld.
 
     Returns ``(leads, conflicts)``; conflicts holds (email, agencies) for the
-    uniqueness report.  Each source already has one row per email, so a group
-    holds at most one row per source.
+    uniqueness report.
+    """
+    return split_groups(lead_groups(*sources))
+
+
+def lead_groups(*sources: DataFrame) -> DataFrame:
+    """One row per email of the union: how many sources claim it, their
+    agencies and the candidate lead row.  Each source already has one row per
+    email, so a group holds at most one row per source.  A run that needs both
+    the leads and the conflicts writes this once and splits the written rows.
     """
     union = sources[0]
     for other in sources[1:]:
         union = union.unionByName(other, allowMissingColumns=True)
     cols = [c for c in LEAD_COLUMNS if c != "email"]
-    grouped = union.groupBy("email").agg(
+    return union.groupBy("email").agg(
         F.count("*").alias("_n"),
         F.sort_array(F.collect_set("agency")).alias("agencies"),
         F.max_by(F.struct(*cols), F.col("agency")).alias("r"))
+
+
+def split_groups(grouped: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(leads, conflicts)`` of ``lead_groups``: single claims and the rest."""
+    cols = [c for c in LEAD_COLUMNS if c != "email"]
     leads = grouped.where(F.col("_n") == 1).select(
         "email", *[F.col(f"r.{c}").alias(c) for c in cols])
     conflicts = grouped.where(F.col("_n") > 1).select("email", "agencies")

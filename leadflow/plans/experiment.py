@@ -8,6 +8,7 @@ from leadflow import schemas
 from leadflow.functions.arms import DEFAULT_SEED
 from leadflow.operators import experiment as ops
 from leadflow.operators import funnel, reports
+from leadflow.operators.leads import split_groups
 from leadflow.plans import inputs, jobs
 from leadflow.plans.inputs import DEFAULT_AS_OF
 from leadflow.plans.publish import publish, read_table
@@ -110,11 +111,13 @@ def trial_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     executor recomputes from files.
     """
     root = output_dir(spark, "trial_report", data_dir, out_dir)
-    leads, conflicts = inputs.consolidated(spark, data_dir)
+    leads, conflicts = split_groups(jobs.written(
+        spark, inputs.consolidation_groups(spark, data_dir), f"{root}/lead_groups", as_of))
     files.write_snapshot(assigned_leads(spark, data_dir, leads=leads).drop("source"),
                          f"{root}/assigned", as_of)
     assigned = read_table(spark, f"{root}/assigned", as_of)
-    business = inputs.latest_accounts(spark, data_dir, True)
+    business = jobs.written(spark, inputs.latest_accounts(spark, data_dir, True),
+                            f"{root}/business_accounts", as_of)
     files.write_snapshot(funnel.classify(assigned, business, as_of), f"{root}/classified", as_of)
     classified = (read_table(spark, f"{root}/classified", as_of)
                   .where(F.col("status") != funnel.UNCLASSIFIED))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from leadflow.operators import accounts as acc
 from leadflow.operators import crma, crmb, funnel
-from leadflow.operators.leads import consolidate
+from leadflow.operators.leads import consolidate, lead_groups
 from leadflow.sources.tables import read_source
 
 DEFAULT_AS_OF = "2025-07-01"
@@ -64,6 +64,13 @@ def consolidated(spark: SparkSession, data_dir: str, fetched_before=None) -> tup
                        crmb_leads(spark, data_dir, fetched_before))
 
 
+def consolidation_groups(spark: SparkSession, data_dir: str, fetched_before=None) -> DataFrame:
+    """Per email over both CRMs, the groups that ``split_groups`` turns into
+    (leads, conflicts)."""
+    return lead_groups(crma_leads(spark, data_dir, fetched_before),
+                       crmb_leads(spark, data_dir, fetched_before))
+
+
 def consolidated_leads(spark: SparkSession, data_dir: str, fetched_before=None) -> DataFrame:
     return consolidated(spark, data_dir, fetched_before)[0]
 

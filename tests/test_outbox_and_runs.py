@@ -131,7 +131,7 @@ def test_combined_field_updates_equal_status_plus_channel(spark, sf):
     assert both.count() > 0
 
 
-def test_daily_run_segments_and_promotions_equal_the_separate_jobs(spark, tmp_path):
+def test_daily_run_outputs_equal_the_separate_jobs(spark, tmp_path):
     data = oracle.sf_dir("sf0.01")
     out = str(tmp_path / "daily")
     jobs.daily_funnel(spark, data, out_dir=out)
@@ -147,3 +147,10 @@ def test_daily_run_segments_and_promotions_equal_the_separate_jobs(spark, tmp_pa
     sent = sorted(item["email"] for r in promoted.select("body").distinct().collect()
                   for item in json.loads(r.body)["request"])
     assert sent == sorted(r.email for r in rows.collect())
+    leads, conflicts = inputs.consolidated(spark, data)
+    written = spark.read.parquet(f"{out}/checks/conflicting_emails").where(F.col("run_date") == day)
+    assert (oracle.rows_of_spark(written.select("email", "agencies"))
+            == oracle.rows_of_spark(conflicts))
+    assert (oracle.rows_of_spark(spark.read.parquet(f"{out}/classified").where(F.col("run_date") == day)
+                                 .select(*leads.columns))
+            == oracle.rows_of_spark(leads))
