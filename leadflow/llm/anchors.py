@@ -15,15 +15,15 @@ ANCHOR = 32
 PLACE_BITS = np.uint64(28)
 
 
-def window_runs(text: tx.Bytes, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor hash, first start and last start of each run of windows with one anchor.
+def window_runs(text: tx.Bytes, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor hash, anchor start, first and last window start of each run with one anchor.
 
     Starts count from the beginning of the flat array; windows do not cross documents.
     """
     data, offsets = text
     count = len(data) - window + 1
     if count <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return (np.zeros(0, np.uint64), *np.zeros((3, 0), np.int64))
     start = np.arange(len(data) - ANCHOR + 1)
     hashes = tx.SpanHasher(data)(start, start + ANCHOR)
     best = hashes & ~((np.uint64(1) << PLACE_BITS) - np.uint64(1)) | start.astype(np.uint64)
@@ -41,4 +41,4 @@ def window_runs(text: tx.Bytes, window: int) -> tuple[np.ndarray, np.ndarray, np
     first = np.flatnonzero(edge)
     last = np.append(first[1:], count) - 1
     first, last = first[inside[first]], last[inside[first]]
-    return hashes[place[first]], first, last
+    return hashes[place[first]], place[first], first, last
