@@ -11,7 +11,7 @@ import numpy as np
 
 from leadflow.llm import text as tx
 
-ANCHOR = 32
+ANCHOR = 24
 PLACE_BITS = np.uint64(28)
 
 
@@ -24,9 +24,8 @@ def window_runs(text: tx.Bytes, window: int) -> tuple[np.ndarray, np.ndarray, np
     count = len(data) - window + 1
     if count <= 0:
         return (np.zeros(0, np.uint64), *np.zeros((3, 0), np.int64))
-    start = np.arange(len(data) - ANCHOR + 1)
-    hashes = tx.SpanHasher(data)(start, start + ANCHOR)
-    best = hashes & ~((np.uint64(1) << PLACE_BITS) - np.uint64(1)) | start.astype(np.uint64)
+    hashes = tx.SpanHasher(data).rolling(ANCHOR)
+    best = hashes & ~((np.uint64(1) << PLACE_BITS) - np.uint64(1)) | np.arange(len(hashes), dtype=np.uint64)
     reach, width = 1, window - ANCHOR + 1
     while reach < width:
         step = min(reach, width - reach)

@@ -22,13 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.llm import text as tx
-from leadflow.llm.anchors import ANCHOR, window_runs
+from leadflow.llm.anchors import window_runs
 from leadflow.llm.storage import read_table, stored
 from leadflow.llm.suffix_array import suffix_array
 
 WINDOW = 100
 CROWD = 10_000  # different runs of one anchor that are sorted together at most
-PLACE = "struct<doc_id:long,first:long>"
 
 
 def find_runs(docs: DataFrame) -> DataFrame:
@@ -52,6 +51,17 @@ def find_runs(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(runs, "anchor long, body long, doc_id long, span long")
 
 
+def find_anchors(docs: DataFrame) -> DataFrame:
+    """The anchor of every run, as in ``find_runs``."""
+
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in tx.slices(batches, "text"):
+            found = window_runs(tx.flat_bytes(batch.column("text")), WINDOW)[0]
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["anchor"])
+
+    return docs.select("text").mapInArrow(anchors, "anchor long")
+
+
 def with_texts(runs: DataFrame, docs: DataFrame) -> DataFrame:
     """anchor, doc_id, first, at and text of each run in (anchor, doc_id, span)."""
     wanted = runs.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "span")).alias("runs"))
@@ -175,9 +185,8 @@ def compare_crowds(runs: DataFrame) -> DataFrame:
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """Byte ranges (doc_id, start, end) to remove; they may overlap."""
-    runs = find_runs(docs)
-    shared = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    runs = stored(runs.join(shared, "anchor"))
+    shared = find_anchors(docs).groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    runs = stored(find_runs(docs).join(shared, "anchor"))
     place = F.struct("doc_id", "span")
     bodies = runs.groupBy("anchor", "body").agg(F.min(place).alias("place"), F.count("*").alias("n"))
     first = F.shiftright("span", 14)

@@ -116,6 +116,10 @@ class SpanHasher:
         return mix((self.sums[end] - self.sums[start]) * self.inverse[start]
                    + (end - start).astype(np.uint64))
 
+    def rolling(self, size: int) -> np.ndarray:
+        """Hash of the range of ``size`` bytes from each byte on."""
+        return mix((self.sums[size:] - self.sums[:-size]) * self.inverse[:-size] + np.uint64(size))
+
 
 def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hash of every run of ``size`` consecutive words of a flat word array."""
