@@ -7,52 +7,23 @@ deterministic id derived from its target, run date and key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from leadflow.functions.arms import channel_for
 from leadflow.functions.keys import email_key
-from leadflow.operators.ordering import default_partitions
+from leadflow.operators.ordering import with_position
 
 
-BATCHES_PER_SHARD = 10
+def batch_rows(df: DataFrame, size: int, key: str = "email") -> DataFrame:
+    """Number rows into batches of ``size`` in the order of ``key`` (unique).
 
-
-def batch_rows(df: DataFrame, size: int, key: str = "email", shards: int | None = None) -> DataFrame:
-    """Number rows into batches of at most ``size``.
-
-    Rows are hashed into ``shards`` shards; inside a shard they are ordered by
-    ``key`` (unique) and cut every ``size`` rows, and batch numbers are made
-    global by adding the batch count of the earlier shards.  Every row gets
-    exactly one ``batch_no``; only a shard's last batch can be short.  The
-    per-shard counts have one row per shard, so broadcasting them is bounded.
-    ``shards=1`` reproduces fixed-size batches over one sorted sequence.
-
-    The input is checkpointed first (to the shared checkpoint folder): the
-    row count, the per-shard batch counts and the numbered rows then read
-    the same files instead of recomputing the input's lineage three times.
+    Batches count from 0 and only the last can be short, whatever the session's
+    parallelism.  The input is checkpointed first, so the range sampling and the
+    numbering read files instead of recomputing its lineage.
     """
-    df = df.checkpoint(eager=True)
-    if shards:
-        n = F.lit(shards)
-    else:
-        # As many shards as give each about ``BATCHES_PER_SHARD`` full batches,
-        # capped by the shuffle parallelism: few short batches on small
-        # inputs, full parallelism on large ones.
-        rows = df.agg(F.count("*")).scalar()
-        n = F.least(F.lit(default_partitions(df.sparkSession)),
-                    F.greatest(F.lit(1), F.ceil(rows / F.lit(size * BATCHES_PER_SHARD))))
-    sharded = df.withColumn("_shard", F.pmod(F.xxhash64(F.col(key)), n))
-    local = sharded.withColumn(
-        "_local",
-        F.floor((F.row_number().over(Window.partitionBy("_shard").orderBy(key)) - 1) / size))
-    per_shard = local.groupBy("_shard").agg((F.max("_local") + 1).alias("_nb"))
-    offsets = per_shard.select(
-        "_shard",
-        F.coalesce(F.sum("_nb").over(Window.orderBy("_shard").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
-    return (local.join(F.broadcast(offsets), "_shard")
-            .withColumn("batch_no", (F.col("_off") + F.col("_local")).cast("long"))
-            .drop("_shard", "_local", "_off"))
+    numbered = with_position(df.checkpoint(eager=True), [F.col(key)], "_position")
+    return (numbered.withColumn("batch_no", F.floor((F.col("_position") - 1) / size).cast("long"))
+            .drop("_position"))
 
 
 def request_id(target: str, run_date, *parts: Column) -> Column:

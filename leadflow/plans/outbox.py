@@ -278,9 +278,9 @@ def segment_exports(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     root = output_dir(spark, "segment_exports", data_dir, out_dir)
     rows = segments(inputs.reported(spark, data_dir, as_of),
                     new_lead_rows(spark, data_dir, _previous_day(as_of)))
-    day = F.to_date(F.lit(str(as_of)))
-    files.write_partitioned(rows.withColumn("run_date", day), root, ["run_date", "segment"])
-    return (spark.read.parquet(root).where(F.col("run_date") == day)
+    folder = f"{root}/run_date={as_of}"
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("segment").parquet(folder)
+    return (spark.read.schema("segment string, email string, status string").parquet(folder)
             .select("segment", "email", "status"))
 
 

@@ -40,7 +40,6 @@ class CrmPagesReader(DataSourceReader):
         self.lists = [int(x) for x in options["lists"].split(",") if x.strip()]
         self.page_size = int(options.get("page_size", "100"))
         self.stripes = int(options.get("stripes", "4"))
-        self.max_pages = int(options.get("max_pages", "1000000"))
 
     def partitions(self):
         return [_Stripe(i, self.stripes) for i in range(self.stripes)]
@@ -49,10 +48,7 @@ class CrmPagesReader(DataSourceReader):
         client = tp.build(self.spec)
         for list_id in self.lists:
             page = partition.index
-            while page < self.max_pages:
-                records = client.get_page(list_id, page * self.page_size, self.page_size)
-                if not records:
-                    break
+            while records := client.get_page(list_id, page * self.page_size, self.page_size):
                 for pos, rec in enumerate(records):
                     yield (list_id, page * self.page_size + pos, json.dumps(rec))
                 page += partition.stripes

@@ -43,9 +43,12 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> No
 
 
 def write_snapshot(df: DataFrame, path: str, run_date) -> None:
-    """Write ``df`` as the ``run_date`` partition of the table at ``path``."""
-    write_partitioned(df.withColumn("run_date", F.to_date(F.lit(str(run_date)))), path,
-                      ["run_date"])
+    """Replace the ``run_date`` partition of the table at ``path`` by ``df``.
+
+    The date's own folder is overwritten, so an empty result leaves no earlier
+    rows behind and still carries its schema.
+    """
+    df.drop("run_date").write.mode("overwrite").parquet(f"{path}/run_date={run_date}")
 
 
 def read_partition(spark: SparkSession, path: str, schema: StructType, **equals) -> DataFrame:

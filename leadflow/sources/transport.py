@@ -38,15 +38,24 @@ class HttpTransport:
         except (urllib.error.URLError, TimeoutError, OSError):
             return 500, None
 
+    def _read(self, path: str, attempts: int = 6, sleep=time.sleep) -> dict:
+        """A successful reply's body.  Rate limits and server errors are tried again,
+        with growing waits; a read that still fails raises, so no list ends early."""
+        for attempt in range(attempts):
+            status, payload = self._call("GET", path)
+            if status == 200:
+                return payload or {}
+            if status != 429 and status < 500:
+                break
+            if attempt + 1 < attempts:
+                sleep(2.0 ** attempt)
+        raise ConnectionError(f"{path}: status {status}")
+
     def get_page(self, list_id: int, offset: int, limit: int) -> list[dict]:
-        status, payload = self._call("GET", f"lists/{list_id}/contacts?offset={offset}&limit={limit}")
-        if status != 200 or not payload:
-            return []
-        return list(payload.get("contacts", []))
+        return list(self._read(f"lists/{list_id}/contacts?offset={offset}&limit={limit}").get("contacts", []))
 
     def get_details(self, contact_id: str) -> list[dict]:
-        status, payload = self._call("GET", f"contacts/{contact_id}/fieldValues")
-        return list((payload or {}).get("fieldValues", [])) if status == 200 else []
+        return list(self._read(f"contacts/{contact_id}/fieldValues").get("fieldValues", []))
 
     def post(self, target: str, request_id: str, body: dict) -> tuple[int, object]:
         return self._call("POST", target, body)

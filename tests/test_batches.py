@@ -2,7 +2,7 @@
 
 The rows (apart from ``batch_no``) must equal the population SQL; batches
 are numbered from 0 without gaps, hold at most the cap, every key appears
-once, at most one short batch per shard, and the outbox holds exactly one
+once, only the last batch can be short, and the outbox holds exactly one
 request per batch whose body lists exactly that batch's emails.
 """
 
@@ -20,8 +20,7 @@ def _check_batches(spark, rows, cap):
     sizes = {r.batch_no: r["count"] for r in rows.groupBy("batch_no").count().collect()}
     assert sorted(sizes) == list(range(len(sizes)))
     assert all(0 < n <= cap for n in sizes.values())
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    assert sum(1 for n in sizes.values() if n < cap) <= shards
+    assert all(sizes[k] == cap for k in range(len(sizes) - 1))
     assert rows.count() == rows.select("email").distinct().count()
     return sizes
 

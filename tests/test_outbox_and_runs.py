@@ -20,22 +20,22 @@ def _emails(spark, n):
 
 
 def test_fixed_size_batches_in_one_shard(spark):
-    b = outbox.batch_rows(_emails(spark, 301), 150, shards=1)
+    b = outbox.batch_rows(_emails(spark, 301), 150)
     sizes = sorted((r.batch_no, r["count"]) for r in b.groupBy("batch_no").count().collect())
     assert sizes == [(0, 150), (1, 150), (2, 1)]
 
 
 @settings(max_examples=8, deadline=None)
-@given(n=st.integers(0, 700), size=st.integers(1, 120), shards=st.integers(1, 6))
-def test_batches_lose_nothing_and_respect_the_cap(spark, n, size, shards):
-    rows = outbox.batch_rows(_emails(spark, n), size, shards=shards).collect()
+@given(n=st.integers(0, 700), size=st.integers(1, 120))
+def test_batches_lose_nothing_and_respect_the_cap(spark, n, size):
+    rows = outbox.batch_rows(_emails(spark, n), size).collect()
     assert sorted(r.email for r in rows) == [f"e{i:05d}@example.test" for i in range(n)]
     per_batch = {}
     for r in rows:
         per_batch[r.batch_no] = per_batch.get(r.batch_no, 0) + 1
     assert all(c <= size for c in per_batch.values())
     assert sorted(per_batch) == list(range(len(per_batch)))
-    assert sum(1 for c in per_batch.values() if c < size) <= shards
+    assert sum(1 for c in per_batch.values() if c < size) <= 1
 
 
 def test_arms_do_not_depend_on_partitioning(spark):

@@ -1,6 +1,8 @@
 """Retry policy of the request sender against a scripted transport."""
 
-from leadflow.sources.transport import FileTransport, send_with_retry
+import pytest
+
+from leadflow.sources.transport import FileTransport, HttpTransport, send_with_retry
 
 
 class Scripted:
@@ -41,3 +43,13 @@ def test_file_transport_pages(tmp_path):
     t = FileTransport("file:" + str(tmp_path))
     assert [r["email"] for r in t.get_page(1, 100, 100)] == ["a@x.test", "b@x.test"]
     assert t.get_page(1, 200, 100) == []
+
+
+def test_reads_try_again_and_never_end_a_list_on_an_error(monkeypatch):
+    replies = [(429, None), (200, {"contacts": [{"email": "a@x.test"}]}), (404, None)]
+    client = HttpTransport("http://crm.test")
+    monkeypatch.setattr(client, "_call", lambda method, path: replies.pop(0))
+    monkeypatch.setattr("leadflow.sources.transport.HttpTransport._read.__defaults__", (6, lambda seconds: None))
+    assert client.get_page(1, 0, 100) == [{"email": "a@x.test"}]
+    with pytest.raises(ConnectionError):
+        client.get_page(1, 100, 100)
