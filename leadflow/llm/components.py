@@ -27,8 +27,7 @@ def large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node with the node's smallest neighbour."""
     both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-    return (both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-            .distinct())
+    return both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
 
 
 def small_star(edges: DataFrame) -> DataFrame:

@@ -195,11 +195,9 @@ def group_documents(docs: DataFrame) -> DataFrame:
     sets = cut(full_sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")).withColumnRenamed("doc_id", "id"))
     stars = (members.where("id != hub.id").where(similar_size("n", "hub.n"))
              .select(F.col("id").alias("a"), F.col("hub.id").alias("b")).distinct())
-    links = cut(confirm(stars, sets))
-    labels = link_components(links)
+    labels = link_components(confirm(stars, sets))
     while not (found := cut(confirm(neighbour_pairs(members, reps, labels), sets))).isEmpty():
-        links = links.union(found)
-        labels = link_components(links)
+        labels = link_components(labels.toDF("a", "b").union(found))
 
     classes = (reps.withColumnRenamed("id", "rep").join(labels.withColumnRenamed("id", "rep"), "rep", "left")
                .select("set_a", "set_b", F.coalesce("component", "rep").alias("component")))
