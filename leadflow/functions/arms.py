@@ -15,11 +15,6 @@ PROMO_ARMS = ("Online", "Business_Sales")
 
 # Sales channel written back to the CRMs for each arm.
 ARM_CHANNEL = {"Business_Sales": "Sales", "Online": "Sales", "Control": "Sales", "Test": ""}
-# An alternative mapping kept for campaigns that route arms to their own channel.
-ARM_CHANNEL_BY_ROUTE = {"Business_Sales": "Sales", "Online": "Promo + Advertising",
-                        "Control": "Advertising", "Test": ""}
-# Arm numbers used by older exports.
-ARM_BY_NUMBER = {1: "Business_Sales", 2: "Online", 3: "Control"}
 
 
 def lookup(mapping: dict, key: Column) -> Column:

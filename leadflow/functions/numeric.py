@@ -21,7 +21,3 @@ def rescale(c: Column, src: tuple[float, float], dst: tuple[float, float]) -> Co
     (s0, s1), (d0, d1) = src, dst
     clamped = F.least(F.greatest(c.cast("double"), F.lit(float(s0))), F.lit(float(s1)))
     return (clamped - F.lit(float(s0))) * F.lit((d1 - d0) / (s1 - s0)) + F.lit(float(d0))
-
-
-def with_default(c: Column, value) -> Column:
-    return F.coalesce(c, F.lit(value))

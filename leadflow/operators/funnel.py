@@ -79,7 +79,11 @@ def status_expr() -> Column:
 
 def classify(leads: DataFrame, accounts: DataFrame, as_of) -> DataFrame:
     """Every lead with one status as of ``as_of``; lead columns are kept."""
-    flags = account_flags(accounts, as_of)
+    return with_status(leads, account_flags(accounts, as_of))
+
+
+def with_status(leads: DataFrame, flags: DataFrame) -> DataFrame:
+    """``classify`` by the per-email rows of ``account_flags``."""
     return (leads.join(flags, "email", "left")
             .withColumn("status", status_expr())
             .drop("has_trial", "has_active", "has_expired", "has_subscription"))

@@ -20,9 +20,12 @@ def consolidate(*sources: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def lead_groups(*sources: DataFrame) -> DataFrame:
     """One row per email of the union: how many sources claim it, their
-    agencies and the candidate lead row.  Each source already has one row per
-    email, so a group holds at most one row per source.  A run that needs both
-    the leads and the conflicts writes this once and splits the written rows.
+    agencies and the candidate lead.  Each source already has one row per
+    email, so a group holds at most one row per source.  Every lead column is an
+    aggregate of its own: a report that needs few of them reads no more, and one
+    without questionnaire answers never touches the custom fields.  A run that
+    needs both the leads and the conflicts writes this once and splits the
+    written rows.
     """
     union = sources[0]
     for other in sources[1:]:
@@ -31,14 +34,12 @@ def lead_groups(*sources: DataFrame) -> DataFrame:
     return union.groupBy("email").agg(
         F.count("*").alias("_n"),
         F.sort_array(F.collect_set("agency")).alias("agencies"),
-        F.max_by(F.struct(*cols), F.col("agency")).alias("r"))
+        *[F.first(c).alias(c) for c in cols])
 
 
 def split_groups(grouped: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(leads, conflicts)`` of ``lead_groups``: single claims and the rest."""
-    cols = [c for c in LEAD_COLUMNS if c != "email"]
-    leads = grouped.where(F.col("_n") == 1).select(
-        "email", *[F.col(f"r.{c}").alias(c) for c in cols])
+    leads = grouped.where(F.col("_n") == 1).select(*LEAD_COLUMNS)
     conflicts = grouped.where(F.col("_n") > 1).select("email", "agencies")
     return leads, conflicts
 

@@ -1,8 +1,8 @@
 """Write-back requests: field updates, attribute batches, list removals, promotions.
 
 Requests are built as rows first (the outbox) and delivered separately, so a
-retried Spark task can only rewrite the same rows.  Each request carries a
-deterministic id derived from its target, run date and key.
+retried Spark task can only rewrite the same rows.  Each request carries an id
+derived from its content.
 """
 
 from __future__ import annotations
@@ -26,8 +26,14 @@ def batch_rows(df: DataFrame, size: int, key: str = "email") -> DataFrame:
             .drop("_position"))
 
 
-def request_id(target: str, run_date, *parts: Column) -> Column:
-    return F.concat_ws(":", F.lit(target), F.lit(str(run_date)), *[p.cast("string") for p in parts])
+def request_id(target: str, run_date) -> Column:
+    """Hash of a request's target, run date, email (if it has one) and body."""
+    return F.md5(F.concat_ws("|", F.lit(target), F.lit(str(run_date)), F.coalesce("email", F.lit("")), "body"))
+
+
+def by_email(item: Column) -> Column:
+    """Aggregate: the items of a batch in the order of their emails."""
+    return F.transform(F.sort_array(F.collect_list(F.struct("email", item.alias("item")))), lambda x: x["item"])
 
 
 def channel_keys(state: DataFrame, unset_only: bool = False) -> DataFrame:
@@ -72,7 +78,7 @@ def field_update_body() -> Column:
     return F.to_json(F.struct(
         F.struct(F.col("contact_id").alias("contact"), F.col("field_id").alias("field"),
                  F.col("value").alias("value")).alias("fieldValue"),
-        F.lit(True).alias("useDefaults")), {"ignoreNullFields": "false"})
+        F.lit(False).alias("useDefaults")), {"ignoreNullFields": "false"})
 
 
 def attribute_rows(leads: DataFrame) -> DataFrame:
@@ -85,15 +91,15 @@ def attribute_batch_bodies(batched: DataFrame) -> DataFrame:
     item = F.struct(F.struct(F.col("channel").alias("Channel"), F.col("status").alias("Status"))
                     .alias("attributes"), F.col("email").alias("email"))
     return (batched.groupBy("batch_no")
-            .agg(F.sort_array(F.collect_list(item)).alias("contacts"))
+            .agg(by_email(item).alias("contacts"))
             .select("batch_no", F.to_json(F.struct("contacts"), {"ignoreNullFields": "false"})
                     .alias("body")))
 
 
 def removal_bodies(batched: DataFrame) -> DataFrame:
-    return (batched.groupBy("batch_no", "list_id")
+    return (batched.groupBy("batch_no")
             .agg(F.sort_array(F.collect_list("email")).alias("emails"))
-            .select("batch_no", "list_id", F.to_json(F.struct("emails")).alias("body")))
+            .select("batch_no", F.to_json(F.struct("emails")).alias("body")))
 
 
 def promotion_rows(leads: DataFrame, promo: str, duration: str, vat: Column | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from leadflow.functions.numeric import clip, rescale
 from leadflow.operators import engagement as ops
 from leadflow.plans import inputs
 from leadflow.plans.inputs import DEFAULT_AS_OF
@@ -25,6 +26,14 @@ def user_stats_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     return _users(spark, data_dir).select(*ops.FLAT_COLUMNS)
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's correct answers against those that their training points lead one to expect."""
+    answers, expected = F.col("last_session_correct_answers"), rescale(F.col("training_points"), (0, 1000), (0, 5))
+    return (_users(spark, data_dir).where(F.col("training_points").isNotNull())
+            .select("email", clip(F.col("training_points"), 0, 1000).alias("points"), expected.alias("expected_answers"),
+                    answers.alias("answers"), (answers - expected).alias("gap")))
+
+
 def leaderboard(spark: SparkSession, data_dir: str, metric: str = "training_points",
                 k: int | None = None) -> DataFrame:
     """Users ranked by a score, highest first, ties by email."""
@@ -165,3 +174,9 @@ ENGAGEMENT_BY_STATUS_SQL = (
     "avg(s.sessions_completed) AS mean_sessions "
     "FROM scored s JOIN classified c USING (email) WHERE c.status <> 'Unclassified' "
     "GROUP BY c.agency, c.status")
+
+SCORE_CALIBRATION_SQL = _stats_sql("""
+SELECT email, greatest(0, least(1000, training_points)) AS points,
+  greatest(0, least(1000, training_points)) * 0.005::DOUBLE AS expected_answers, last_session_correct_answers AS answers,
+  last_session_correct_answers - greatest(0, least(1000, training_points)) * 0.005::DOUBLE AS gap
+FROM user_stats_flat WHERE training_points IS NOT NULL""")

@@ -74,8 +74,7 @@ def trial_enrolment(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
         spark, f"{root}/archive",
         schemas.T.StructType(archive.schema.fields + [schemas.T.StructField("run_date", schemas.T.DateType())]),
         run_date=run_date)
-    files.write_partitioned(
-        written.withColumn("segment", F.col("arm")), f"{root}/segments", ["run_date", "segment"])
+    files.write_snapshot(written.withColumn("segment", F.col("arm")), f"{root}/segments", run_date, by=("segment",))
     files.write_snapshot(reports.arm_shares(written.drop("run_date")), f"{root}/arm_shares", run_date)
     files.write_snapshot(withdrawn_leads(spark, data_dir), f"{root}/withdrawn", run_date)
     return written.select("email", "agency", "arm", "in_sources")
@@ -87,9 +86,7 @@ def arm_shares(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) ->
 
 
 def _arm_status(spark, data_dir, as_of, business_only=False, seed=DEFAULT_SEED) -> DataFrame:
-    leads = inputs.consolidated_leads(spark, data_dir)
-    arms = assigned_leads(spark, data_dir, seed, leads).select("email", "arm")
-    classified = funnel.classify(leads.drop("arm").join(arms, "email"),
+    classified = funnel.classify(assigned_leads(spark, data_dir, seed),
                                  inputs.latest_accounts(spark, data_dir, business_only), as_of)
     return classified.where(F.col("status") != funnel.UNCLASSIFIED)
 

@@ -11,9 +11,9 @@ from leadflow.operators import crma, crmb, delivery, experiment, history, outbox
 from leadflow.operators.funnel import UNCLASSIFIED
 from leadflow.plans import inputs
 from leadflow.plans.inputs import DEFAULT_AS_OF, DEFAULT_RUN_DATE, next_day
-from leadflow.plans.publish import publish
-from leadflow.plans.requests import (CRM_A_FIELD, CRM_B_ATTRIBUTES, CRM_B_REMOVAL, batch_requests,
-                                     field_requests, promote_once, write_outbox)
+from leadflow.plans.publish import publish, read_table, write_table
+from leadflow.plans.requests import (CRM_A_FIELD, CRM_B_ATTRIBUTES, CRM_B_REMOVAL, field_requests,
+                                     promote_once, promotion_record, write_batches, write_outbox)
 from leadflow.session import output_dir
 from leadflow.sources import files
 from leadflow.sources.tables import read_source, read_source_or_empty
@@ -21,7 +21,6 @@ from leadflow.sources.tables import read_source, read_source_or_empty
 # Batch caps of the remote APIs.
 ATTRIBUTE_BATCH = 100
 REMOVAL_BATCH = 150
-PROMO_BATCH = 500
 # Default promotion codes and durations (days, as text) per campaign.
 WELCOME_PROMO, WELCOME_DURATION = "WELCOME30", "30"
 WEBINAR_PROMO, WEBINAR_DURATION = "WEBINAR60", "60"
@@ -77,17 +76,42 @@ def crma_status_updates(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                         out_dir: str | None = None) -> DataFrame:
     """One lead-status field update per CRM A lead known to the channel export.
 
-    Writes the updates and their requests (deterministic id per row) to the
-    outbox under ``as_of``; returns the updates as written.
+    Writes the updates, their requests and the leads left out (see
+    ``writeback_gaps``) under ``as_of``; returns the updates as written.
     """
     root = output_dir(spark, "crma_status_updates", data_dir, out_dir)
-    updates = publish(spark, "crma_status_updates", data_dir,
-                      status_updates(spark, data_dir, inputs.classified(spark, data_dir, as_of)),
-                      run_date=as_of, out_dir=root)
-    write_outbox(field_requests(updates, as_of), root, CRM_A_FIELD, as_of)
+    leads = written_status(spark, data_dir, as_of, root)
+    updates = publish(spark, "crma_status_updates", data_dir, status_updates(spark, data_dir, leads),
+                      {"checks/writeback_gaps": status_gaps(spark, data_dir, leads)}, run_date=as_of, out_dir=root)
+    write_outbox(field_requests(updates), root, CRM_A_FIELD, as_of)
     return updates
 
 
+def written_status(spark, data_dir, as_of, root: str) -> DataFrame:
+    """Email, agency, arm and status of every lead, computed once for several outputs."""
+    write_table(inputs.classified(spark, data_dir, as_of).select("email", "agency", "arm", "status"),
+                f"{root}/lead_status", as_of)
+    return read_table(spark, f"{root}/lead_status", as_of)
+
+
+def status_gaps(spark, data_dir, classified: DataFrame) -> DataFrame:
+    """CRM A leads without a status update, with the first reason that holds."""
+    known = outbox.channel_keys(read_source(spark, data_dir, "channel_state")).withColumn("_known", F.lit(True))
+    ids = crma.remote_id_map(read_source(spark, data_dir, "crma_contacts"),
+                             read_source(spark, data_dir, "crma_field_values")).select("email", "contact_id")
+    reason = (F.when(F.col("status") == UNCLASSIFIED, "unclassified")
+              .when(F.col("_known").isNull(), "not_in_channel_state")
+              .when(F.col("contact_id").isNull(), "no_contact_id"))
+    return (classified.where(F.col("agency") == crma.AGENCY)
+            .join(known, "email", "left").join(ids, "email", "left")
+            .select("email", "status", reason.alias("reason")).where("reason IS NOT NULL"))
+
+
+def writeback_gaps(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """CRM A leads that the status write-back of ``as_of`` leaves out, with the reason."""
+    return status_gaps(spark, data_dir, inputs.classified(spark, data_dir, as_of))
+
+
 def crma_channel_backfill(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                           out_dir: str | None = None) -> DataFrame:
     """Sales-channel updates for CRM A leads whose stored channel is unset.
@@ -96,11 +120,11 @@ def crma_channel_backfill(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
     (the run continues), and writes the update requests to the outbox.
     """
     root = output_dir(spark, "crma_channel_backfill", data_dir, out_dir)
-    updates = publish(spark, "crma_channel_backfill", data_dir,
-                      channel_backfill(spark, data_dir, inputs.classified(spark, data_dir, as_of)),
-                      {"orphan_channel_updates": orphan_channel_updates(spark, data_dir)},
+    leads = written_status(spark, data_dir, as_of, root)
+    updates = publish(spark, "crma_channel_backfill", data_dir, channel_backfill(spark, data_dir, leads),
+                      {"orphan_channel_updates": orphan_channel_updates(spark, data_dir, leads)},
                       run_date=as_of, out_dir=root)
-    write_outbox(field_requests(updates, as_of), root, CRM_A_FIELD, as_of)
+    write_outbox(field_requests(updates), root, CRM_A_FIELD, as_of)
     return updates
 
 
@@ -129,8 +153,7 @@ def crmb_attribute_batches(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_
     rows = publish(spark, "crmb_attribute_batches", data_dir,
                    attribute_batches(inputs.classified(spark, data_dir, as_of)).select(
                        "email", "channel", "status", "batch_no"), run_date=as_of, out_dir=root)
-    write_outbox(batch_requests(outbox.attribute_batch_bodies(rows), CRM_B_ATTRIBUTES, as_of),
-                 root, CRM_B_ATTRIBUTES, as_of)
+    write_batches(rows, outbox.attribute_batch_bodies(rows), root, CRM_B_ATTRIBUTES, as_of)
     return rows
 
 
@@ -147,8 +170,7 @@ def crmb_list_removals(spark: SparkSession, data_dir: str, size: int = REMOVAL_B
     root = output_dir(spark, "crmb_list_removals", data_dir, out_dir)
     rows = publish(spark, "crmb_list_removals", data_dir, list_removal_rows(spark, data_dir, size),
                    run_date=run_date, out_dir=root)
-    write_outbox(batch_requests(outbox.removal_bodies(rows), CRM_B_REMOVAL, run_date),
-                 root, CRM_B_REMOVAL, run_date)
+    write_batches(rows, outbox.removal_bodies(rows), root, CRM_B_REMOVAL, run_date)
     return rows
 
 
@@ -191,10 +213,14 @@ def promo_rows(spark, data_dir, run_date, promo, duration,
     caller already has them), except stored Control or Test arms."""
     if new_rows is None:
         new_rows = new_lead_rows(spark, data_dir, run_date)
+    return outbox.promotion_rows(without_blocked_arms(spark, data_dir, new_rows), promo, duration)
+
+
+def without_blocked_arms(spark, data_dir, leads: DataFrame) -> DataFrame:
+    """``leads`` whose stored arm, if any, may receive promotions."""
     stored = experiment.stored_arms(read_source_or_empty(spark, data_dir, "prior_arms"))
     blocked = stored.where(F.col("stored_arm").isin(list(NO_PROMO_ARMS))).select("email", "agency")
-    leads = new_rows.join(blocked, ["email", "agency"], "left_anti")
-    return outbox.promotion_rows(leads, promo, duration)
+    return leads.join(blocked, ["email", "agency"], "left_anti")
 
 
 def promo_requests(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE,
@@ -202,26 +228,30 @@ def promo_requests(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE
                    out_dir: str | None = None) -> DataFrame:
     """Promotion requests for today's new leads, never for stored Control or Test arms.
 
-    Written to the promotion outbox; an email already requested under another
-    run date is never requested again.  Returns this run's requests.
+    Returns all of them; those of emails that no job promoted before go to the
+    promotion outbox.
     """
-    root = output_dir(spark, "promo_requests", data_dir, out_dir)
-    return promote_once(spark, promo_rows(spark, data_dir, run_date, promo, duration), root, run_date)
+    return _publish_promotions(spark, "promo_requests", data_dir,
+                               promo_rows(spark, data_dir, run_date, promo, duration), run_date, out_dir)
 
 
 def event_promotions(spark: SparkSession, data_dir: str, event_id: int | None = None,
                      promo: str = EVENT_PROMO, duration: str = EVENT_DURATION,
-                     out_dir: str | None = None) -> DataFrame:
-    """Promotion requests for the attendees of one event, VAT kept as text,
-    written with their batched request bodies to the event's outbox."""
+                     run_date=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Promotion requests for the attendees of one event, VAT kept as text.
+
+    Returns all of them; those of emails that no job promoted before go to the
+    promotion outbox.
+    """
     rows = event_promotion_rows(spark, data_dir, event_id, promo, duration)
-    return _publish_promotions(spark, "event_promotions", data_dir, rows, out_dir)
+    return _publish_promotions(spark, "event_promotions", data_dir, rows, run_date, out_dir)
 
 
-def _publish_promotions(spark, job, data_dir, rows, out_dir):
-    batched = outbox.batch_rows(rows, PROMO_BATCH)
-    requests = batched.select("email", "batch_no").join(outbox.promotion_bodies(batched), "batch_no")
-    return publish(spark, job, data_dir, rows, {"outbox": requests}, out_dir=out_dir)
+def _publish_promotions(spark, job, data_dir, rows, run_date, out_dir):
+    root = output_dir(spark, job, data_dir, out_dir)
+    found = publish(spark, job, data_dir, rows, run_date=run_date, out_dir=root)
+    promote_once(spark, found, root, run_date, promotion_record(spark, data_dir, out_dir), job)
+    return found
 
 
 def event_promotion_rows(spark: SparkSession, data_dir: str, event_id: int | None = None,
@@ -239,12 +269,16 @@ def event_promotion_rows(spark: SparkSession, data_dir: str, event_id: int | Non
 
 
 def webinar_list_promotions(spark: SparkSession, data_dir: str, promo: str = WEBINAR_PROMO,
-                            duration: str = WEBINAR_DURATION, out_dir: str | None = None) -> DataFrame:
-    """Promotion requests for the CRM A webinar list, written with their
-    batched request bodies to the webinar's outbox."""
+                            duration: str = WEBINAR_DURATION, run_date=DEFAULT_AS_OF,
+                            out_dir: str | None = None) -> DataFrame:
+    """Promotion requests for the CRM A webinar list.
+
+    Returns all of them; those of emails that no job promoted before go to the
+    promotion outbox.
+    """
     members = crma.webinar_members(read_source(spark, data_dir, "crma_contacts"))
     rows = outbox.promotion_rows(members, promo, duration, vat=F.lit(""))
-    return _publish_promotions(spark, "webinar_list_promotions", data_dir, rows, out_dir)
+    return _publish_promotions(spark, "webinar_list_promotions", data_dir, rows, run_date, out_dir)
 
 
 def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,9 +312,8 @@ def segment_exports(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     root = output_dir(spark, "segment_exports", data_dir, out_dir)
     rows = segments(inputs.reported(spark, data_dir, as_of),
                     new_lead_rows(spark, data_dir, _previous_day(as_of)))
-    folder = f"{root}/run_date={as_of}"
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("segment").parquet(folder)
-    return (spark.read.schema("segment string, email string, status string").parquet(folder)
+    files.write_snapshot(rows, root, as_of, by=("segment",))
+    return (spark.read.schema("segment string, email string, status string").parquet(f"{root}/run_date={as_of}")
             .select("segment", "email", "status"))
 
 
@@ -342,6 +375,13 @@ WHERE t.email NOT IN (SELECT email FROM {_snapshot_sql(_previous_day(DEFAULT_RUN
   AND NOT EXISTS (SELECT 1 FROM stored s WHERE s.email = t.email AND s.agency = t.agency
                   AND s.arm IN ('Control', 'Test'))"""
 
+WRITEBACK_GAPS_SQL = (
+    f"WITH {inputs.ACCOUNTS_CTE_SQL},{inputs.leads_cte_sql()},{inputs.classified_cte_sql()},{_ID_MAP_CTE},\n"
+    "gaps AS (SELECT email, status, CASE WHEN status = 'Unclassified' THEN 'unclassified' "
+    "WHEN email NOT IN (SELECT lower(trim(email)) FROM channel_state WHERE email IS NOT NULL) THEN 'not_in_channel_state' "
+    "WHEN email NOT IN (SELECT email FROM ids WHERE contact_id IS NOT NULL) THEN 'no_contact_id' END AS reason "
+    "FROM classified WHERE agency = 'agency_a')\nSELECT * FROM gaps WHERE reason IS NOT NULL")
+
 EVENT_PROMOTIONS_SQL = f"""
 WITH rows AS (
   SELECT lower(trim(email)) AS email, trim(vat) AS vat, registered_at FROM attendees

@@ -60,31 +60,14 @@ def arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.unionByName(b)
 
 
-# Groups whose estimate is below this are recounted exactly; it sits far above
-# 1,000 so a group of fewer than 1,000 emails is never left to the estimate.
-EXACT_BELOW = 2000
-
-
-def distinct_leads_approx(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -> DataFrame:
+def distinct_leads_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct lead emails per agency and arrival month.
 
-    A HyperLogLog sketch with 2^lg_config_k buckets (about 0.8 % relative
-    standard error at the default, so within 2 % at 95 % confidence)
-    estimates every group; the sketches are small, mergeable binaries built
-    map-side.  Groups estimated below ``EXACT_BELOW`` are recounted exactly,
-    which only touches their few rows.
+    Repeated reads of an email are dropped before the shuffle, so one exact pass
+    costs no more than the contacts' emails and needs no sketch.
     """
-    rows = arrivals(spark, data_dir).withColumn(
-        "month", F.date_format("fetched_at", "yyyy-MM"))
-    approx = rows.groupBy("agency", "month").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("email", lg_config_k)).alias("approx"))
-    small = approx.where(F.col("approx") < EXACT_BELOW).select("agency", "month")
-    exact = (rows.join(F.broadcast(small), ["agency", "month"], "left_semi")
-             .select("agency", "month", "email").distinct()
-             .groupBy("agency", "month").agg(F.count("*").alias("exact")))
-    return (approx.join(exact, ["agency", "month"], "left")
-            .select("agency", "month",
-                    F.coalesce("exact", "approx").cast("long").alias("leads")))
+    return (arrivals(spark, data_dir).select("agency", F.date_format("fetched_at", "yyyy-MM").alias("month"), "email")
+            .distinct().groupBy("agency", "month").agg(F.count("*").alias("leads")))
 
 
 # Sources the daily run expects: CRM A lists, CRM B lists and the accounts export.

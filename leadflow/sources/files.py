@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The Parquet table at ``path``, or an empty one with ``schema`` on a first run."""
     try:
         return spark.read.schema(schema).parquet(path)
@@ -42,13 +42,15 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> No
      .partitionBy(*partition_cols).parquet(path))
 
 
-def write_snapshot(df: DataFrame, path: str, run_date) -> None:
+def write_snapshot(df: DataFrame, path: str, run_date, by: tuple[str, ...] = ()) -> None:
     """Replace the ``run_date`` partition of the table at ``path`` by ``df``.
 
     The date's own folder is overwritten, so an empty result leaves no earlier
-    rows behind and still carries its schema.
+    rows behind and still carries its schema.  ``by`` names columns to lay out as
+    folders of their own.
     """
-    df.drop("run_date").write.mode("overwrite").parquet(f"{path}/run_date={run_date}")
+    (df.drop("run_date").write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*by).parquet(f"{path}/run_date={run_date}"))
 
 
 def read_partition(spark: SparkSession, path: str, schema: StructType, **equals) -> DataFrame:
@@ -59,9 +61,18 @@ def read_partition(spark: SparkSession, path: str, schema: StructType, **equals)
     return df
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, **options) -> DataFrame:
-    """Headed UTF-8 CSV with a declared schema (no inference: VAT keeps its zeros)."""
-    return spark.read.schema(schema).options(header=True, encoding="UTF-8", **options).csv(path)
+# Every value is quoted and nothing trimmed, so texts with line breaks, quotes,
+# backslashes or outer white space come back as written.
+CSV = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n",
+       "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Headed UTF-8 CSV with a declared schema (no inference: VAT keeps its zeros).
+
+    Empty texts are read as null.
+    """
+    return spark.read.schema(schema).options(**CSV, multiLine=True).csv(path)
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
@@ -69,7 +80,7 @@ def read_json(spark: SparkSession, path: str, schema: StructType, multi_line: bo
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
+    df.write.mode("overwrite").options(**CSV, quoteAll=True).csv(path)
 
 
 def write_json(df: DataFrame, path: str) -> None:

@@ -29,16 +29,3 @@ def read_source_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataF
     """Like ``read_source``, but a table not landed yet (a first run) reads as empty."""
     ensure_utc(spark)
     return read_or_empty(spark, table_path(data_dir, name), schemas.SOURCES[name])
-
-
-class Sources:
-    """Lazy accessors for every source table of one data folder."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
-        self.data_dir = data_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in schemas.SOURCES:
-            return read_source(self.spark, self.data_dir, name)
-        raise AttributeError(name)

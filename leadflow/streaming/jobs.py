@@ -11,6 +11,9 @@ from leadflow.operators import crma, crmb, delivery, engagement, experiment, fun
 from leadflow.operators.leads import consolidate
 from leadflow.plans import inputs
 from leadflow.plans.inputs import DEFAULT_AS_OF
+from leadflow.plans.outbox import WELCOME_DURATION, WELCOME_PROMO, without_blocked_arms
+from leadflow.plans.publish import read_table, write_table
+from leadflow.plans.requests import promote_once, promotion_record
 from leadflow.session import output_dir
 from leadflow.sources.tables import read_source, read_source_or_empty
 from leadflow.sources import files
@@ -43,7 +46,8 @@ def stream_new_leads(spark: SparkSession, data_dir: str, out_dir: str | None = N
     A keyed streaming aggregation keeps, per email, its first row (earliest
     time, CRM A before CRM B, then smallest seq) and the micro-batch it
     first arrived in.  Each batch appends the emails first seen in it to the
-    emitted table and then, from the written rows, to the promotion outbox.
+    emitted table and then, from the written rows, to the promotion outbox,
+    except leads of the control arms and emails that another job promoted.
     The state lives in the stream checkpoint, so a restart never re-emits.
     """
     root = output_dir(spark, "stream_new_leads", data_dir, out_dir)
@@ -56,12 +60,15 @@ def stream_new_leads(spark: SparkSession, data_dir: str, out_dir: str | None = N
                                        F.col("r.fetched_at").alias("first_seen_at"))
         write_batch(fresh, emitted, batch_id)
         written = files.read_partition(spark, emitted, ARRIVAL_WRITTEN, batch_id=batch_id)
-        write_batch(outbox.promotion_rows(written, "WELCOME30", "30", vat=F.lit("")),
-                    f"{root}/promotion_outbox", batch_id)
+        day = written.agg(F.max(F.to_date("first_seen_at"))).first()[0]
+        if day is not None:
+            leads = without_blocked_arms(spark, data_dir, written)
+            promote_once(spark, outbox.promotion_rows(leads, WELCOME_PROMO, WELCOME_DURATION, vat=F.lit("")),
+                         root, day, promotion_record(spark, data_dir, out_dir), "stream_new_leads")
 
     run_available(keyed_first_seen(lead_arrivals(spark, data_dir), ["email"], first_row), handle,
                   f"{root}/_first_seen_checkpoint", output_mode="update")
-    return spark.read.parquet(emitted).select("email", "agency", "list_id", "first_seen_at")
+    return spark.read.schema(ARRIVAL_WRITTEN).parquet(emitted).select("email", "agency", "list_id", "first_seen_at")
 
 
 ENROLLED = T.StructType([T.StructField(c, T.StringType()) for c in ("email", "agency", "arm")])
@@ -180,6 +187,9 @@ def leads_from_state(state: DataFrame, values: DataFrame, fields: DataFrame) ->
     return consolidate(a_leads, b_leads)[0]
 
 
+STATUS_ROW = "email string, agency string, arm string, status string, present boolean"
+
+
 def stream_funnel(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                   out_dir: str | None = None) -> DataFrame:
     """Refresh lead statuses and write-back as contact rows arrive.
@@ -190,21 +200,21 @@ def stream_funnel(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     stateful step starts from files; it then consolidates and classifies
     exactly those emails and appends them to the status log (an email that
     no longer yields a lead, e.g. now claimed by both agencies, gets a
-    tombstone).  The status table is the latest row per email.  Trials
-    expire without any new row, so the daily batch run still re-labels
-    leads as dates pass.
+    tombstone).  Trials expire and accounts change without any new contact row,
+    so the returned table labels the latest row of every email anew for
+    ``as_of``.  The accounts are reduced to flags per email once per run.
     """
     root = output_dir(spark, "stream_funnel", data_dir, out_dir)
     changed, log = f"{root}/lead_state", f"{root}/status_log"
-    accounts = inputs.latest_accounts(spark, data_dir)
+    write_table(funnel.account_flags(inputs.latest_accounts(spark, data_dir), as_of), f"{root}/account_flags", as_of)
+    flags = read_table(spark, f"{root}/account_flags", as_of)
     values = read_source(spark, data_dir, "crma_field_values")
     fields = read_source(spark, data_dir, "crma_fields")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, changed, batch_id)
-        state = (spark.read.parquet(changed).where(F.col("batch_id") == batch_id)
-                 .drop("batch_id"))
-        status = funnel.classify(leads_from_state(state, values, fields), accounts, as_of).select(
+        state = spark.read.schema(batch.schema).parquet(f"{changed}/batch_id={batch_id}")
+        status = funnel.with_status(leads_from_state(state, values, fields), flags).select(
             "email", "agency", "arm", "status", F.lit(True).alias("present"))
         gone = (state.select(F.col("email_key").alias("email"))
                 .join(status.select("email"), "email", "left_anti")
@@ -213,7 +223,7 @@ def stream_funnel(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                         F.lit(False).alias("present")))
         write_batch(status.unionByName(gone), log, batch_id)
         # Write-back for the touched leads: CRM A status fields and CRM B attributes.
-        touched = (spark.read.parquet(log).where(F.col("batch_id") == batch_id)
+        touched = (spark.read.schema(STATUS_ROW).parquet(f"{log}/batch_id={batch_id}")
                    .where(F.col("present") & (F.col("status") != funnel.UNCLASSIFIED)))
         write_batch(touched.where(F.col("agency") == crma.AGENCY)
                     .select("email", F.col("status").alias("value")), f"{root}/outbox/crm_a_status", batch_id)
@@ -224,8 +234,9 @@ def stream_funnel(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
              .foreachBatch(handle).option("checkpointLocation", f"{root}/_lead_state_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    latest = latest_per_key(spark.read.parquet(log), "email")
-    return latest.where(F.col("present")).select("email", "agency", "status")
+    logged = spark.read.schema(f"{STATUS_ROW}, batch_id long").parquet(log)
+    latest = latest_per_key(logged, "email").where(F.col("present")).drop("status")
+    return funnel.with_status(latest, flags).select("email", "agency", "status")
 
 
 # Reference SQL of the drained streams' final tables.

@@ -85,11 +85,12 @@ def test_daily_run_is_idempotent_and_promotes_once(spark, small_dir, tmp_path):
     again = oracle.rows_of_spark(jobs.daily_funnel(spark, small_dir, out_dir=out))
     assert first == again
     box = spark.read.parquet(f"{out}/outbox")
-    promos = box.where("target = 'promotion'").select("email")
-    assert promos.count() == promos.distinct().count()
+    assert box.count() == box.select("request_id").distinct().count()
+    promos = spark.read.parquet(f"{out}/promoted_emails").select("email")
+    assert promos.count() == promos.distinct().count() > 0
     # A later run never promotes an email promoted before.
     jobs.daily_funnel(spark, small_dir, as_of="2025-07-02", out_dir=out)
-    promos = spark.read.parquet(f"{out}/outbox").where("target = 'promotion'").select("email")
+    promos = spark.read.parquet(f"{out}/promoted_emails").select("email")
     assert promos.count() == promos.distinct().count()
     targets = {r.target for r in box.select("target").distinct().collect()}
     assert {"crm_a_field", "crm_b_attributes", "crm_b_list_removal"} <= targets
@@ -105,8 +106,8 @@ def test_stream_restart_repeats_nothing(spark, small_dir, tmp_path):
     first = streams.stream_new_leads(spark, small_dir, out_dir=out).count()
     again = streams.stream_new_leads(spark, small_dir, out_dir=out)
     assert again.count() == first == again.select("email").distinct().count()
-    outbox_rows = spark.read.parquet(f"{out}/promotion_outbox")
-    assert outbox_rows.count() == first
+    promoted = spark.read.parquet(f"{out}/promoted_emails").select("email")
+    assert 0 < promoted.count() == promoted.distinct().count() <= first
 
 
 def test_channel_key_flags_match_channel_keys(spark):

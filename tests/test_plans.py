@@ -6,7 +6,7 @@ import os
 import pytest
 
 import oracle
-from leadflow.plans import accounts, engagement, funnel, inputs, leads, outbox, trend
+from leadflow.plans import accounts, engagement, experiment, funnel, inputs, leads, outbox, trend
 
 
 def plan_text(df) -> str:
@@ -45,3 +45,10 @@ def test_scans_read_only_needed_columns(spark, data_dir):
 def test_filters_reach_the_scan(spark, data_dir):
     text = plan_text(inputs.crma_leads(spark, data_dir))
     assert "In(list_id, [1,2,3,4])" in text
+
+
+@pytest.mark.parametrize("job", [funnel.status_by_agency, funnel.redemption_rate, funnel.raw_status_labels,
+                                 experiment.assign_arms, experiment.status_by_arm, outbox.new_leads], ids=lambda f: f.__name__)
+def test_reports_without_answers_leave_the_custom_fields_alone(spark, data_dir, job):
+    plan = job(spark, data_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "value_id" not in plan and "field_id" not in plan

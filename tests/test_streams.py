@@ -69,8 +69,9 @@ def test_arrival_streams_over_growing_tables(spark, sf, tmp_path):
     want = {r[0] for r in con.execute(streams.STREAM_NEW_LEADS_SQL).fetchall()}
     got = [r.email for r in emitted.select("email").collect()]
     assert len(got) == len(set(got)) and set(got) == want
-    promos = [r.email for r in spark.read.parquet(f"{new_out}/promotion_outbox").collect()]
-    assert sorted(promos) == sorted(got)
+    promos = [r.email for r in spark.read.parquet(f"{new_out}/request_emails").collect()]
+    blocked = {r[0] for r in con.execute("SELECT lower(trim(email)) FROM prior_arms WHERE arm IN ('Control', 'Test')").fetchall()}
+    assert len(promos) == len(set(promos)) and set(got) - blocked <= set(promos) <= set(got)
     oracle.assert_same(archive, con, streams.STREAM_ENROLMENT_SQL)
 
 
