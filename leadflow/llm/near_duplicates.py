@@ -7,12 +7,12 @@ region.  Candidates come from regions in two ways:
 
 * every member is compared with the region's smallest id, which joins a large
   group of near copies with one comparison each;
-* where a region still holds documents that are not connected, each is compared
-  with those of the region that agree with it most.  A crowded region is first
-  divided by more signature values, as deep as it needs.  This is repeated until
-  no new link turns up.
+* where a region still holds documents that are not connected, their shingle sets
+  are compared with all others of the region.  A crowded region is first divided by
+  more signature values, as deep as it needs.
 
-Every candidate is confirmed on the full shingle sets.
+Links are confirmed on the full shingle sets.  Very long documents are compared by
+a sample of their sets first, and only likely pairs are looked at in full.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,8 +35,9 @@ TREES = 21
 DEPTHS = (3, 6, 12, 24, 63)  # signature values shared in a region, from shallow to deep
 VALUES = TREES * DEPTHS[0]
 LEAF = 4000
-CLOSEST = 20
-LEAST_AGREEING = 32  # of VALUES; similar sets agree on 50 of 63, give or take 3
+SAMPLE = 512  # smallest shingle hashes that stand for a larger set within a region
+LIKELY_PERCENT = 70  # estimated from samples; similar sets reach 80, give or take 2
+CLOSEST = 20  # likely pairs of a document that are looked at in full at a time
 FACTORS = np.random.default_rng(7).integers(1, 1 << 31, (VALUES, 2), dtype=np.uint32) * 2 + np.uint32(1)
 
 
@@ -128,52 +128,74 @@ def similar_size(a: str, b: str) -> F.Column:
     return 100 * F.least(a, b) >= SIMILAR_PERCENT * F.greatest(a, b)
 
 
-def neighbour_pairs(members: DataFrame, reps: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs of close documents within a region that are not connected so far.
+def region_links(members: DataFrame, reps: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (home, a, b, sure) between documents of a region that are not connected so far.
 
-    ``members`` has id, tree and key of every shared region; regions whose
-    documents all carry one label are done.  Regions beyond ``LEAF`` documents
-    are divided by more signature values until they are small or run out of them.
+    ``members`` has id, n, tree and key of every shared region, the later ``home``;
+    regions whose documents all carry one label are done.  Regions beyond ``LEAF``
+    documents are divided by more signature values until they are small or run out
+    of them.  Pairs that are not sure are likely only.
     """
     label = F.coalesce("component", "id").alias("label")
-    current = members.join(labels, "id", "left").select("id", "tree", "key", label)
+    current = members.join(labels, "id", "left").select("id", "n", "tree", "key", F.col("key").alias("home"), label)
 
     def unfinished(rows: DataFrame) -> DataFrame:
         sizes = (rows.groupBy("key").agg(F.count("*").alias("members"), F.min("label").alias("l"), F.max("label").alias("h"))
                  .where("l != h").select("key", "members"))
         return rows.join(sizes, "key")
 
-    crowded = cut(unfinished(current).join(reps.select("id", "n", "signature"), "id"))
-    ready = crowded.where(F.col("members") <= LEAF)
+    ready = cut(unfinished(current))
+    crowded = ready.where(F.col("members") > LEAF).join(reps.select("id", "signature"), "id")
+    ready = ready.where(F.col("members") <= LEAF)
     for depth in DEPTHS[1:]:
-        crowded = crowded.where(F.col("members") > LEAF).drop("members")
         if crowded.isEmpty():
             break
-        crowded = cut(unfinished(crowded.withColumn("key", region_key(F.col("tree"), depth))))
-        ready = ready.union(crowded.where((F.col("members") <= LEAF) | F.lit(depth == DEPTHS[-1])).select(ready.columns))
+        divided = cut(unfinished(crowded.drop("members").withColumn("key", region_key(F.col("tree"), depth))))
+        ready = ready.union(divided.where((F.col("members") <= LEAF) | F.lit(depth == DEPTHS[-1])).select(ready.columns))
+        crowded = divided.where(F.col("members") > LEAF)
 
-    return ready.select("key", "id", "n", "label", "signature").groupBy("key").applyInArrow(closest, "a long, b long").distinct()
+    samples = sets.select("id", F.slice(F.array_sort("shingles"), 1, SAMPLE).alias("sample"))
+    return (ready.select("key", "home", "id", "n", "label").join(samples, "id")
+            .groupBy("key").applyInArrow(compare_region, "home long, a long, b long, sure boolean"))
 
 
-def closest(region: pa.Table) -> pa.Table:
-    """Pairs of each document outside the region's largest label with its closest others.
+def compare_region(region: pa.Table) -> pa.Table:
+    """Compare each document outside the region's largest label with all others.
 
-    Closeness is the number of equal signature values.  Of the documents with
-    another label and a possible size, the ``CLOSEST`` best are taken.
+    Between sets of up to ``SAMPLE`` shingles the links are sure, and one is given
+    for every two labels that they join.  Where a larger set takes part, each
+    document's ``CLOSEST`` likely partners with other labels are given.
     """
     ids, sizes, labels = (region[c].to_numpy() for c in ("id", "n", "label"))
-    values = pc.list_flatten(region["signature"]).to_numpy().reshape(-1, VALUES)
-    names, at, members = np.unique(labels, return_inverse=True, return_counts=True)
-    pairs = [np.zeros((0, 2), np.int64)]
-    for row in np.flatnonzero(at != members.argmax()):
-        fits = 100 * np.minimum(sizes, sizes[row]) >= SIMILAR_PERCENT * np.maximum(sizes, sizes[row])
-        other = np.flatnonzero((labels != labels[row]) & fits)
-        agreeing = (values[other] == values[row]).sum(axis=1)
-        best = np.lexsort((ids[other], -agreeing))[:CLOSEST]
-        best = other[best[agreeing[best] >= LEAST_AGREEING]]
-        pairs.append(np.stack([np.maximum(ids[best], ids[row]), np.minimum(ids[best], ids[row])], axis=1))
-    found = np.unique(np.concatenate(pairs), axis=0)
-    return pa.table({"a": found[:, 0], "b": found[:, 1]})
+    samples = region["sample"].combine_chunks()
+    values, counts = samples.flatten().to_numpy(), samples.value_lengths().to_numpy()
+    first = np.concatenate([[0], np.cumsum(counts)])
+    order = np.argsort(values, kind="stable")
+    holders = np.repeat(np.arange(len(ids)), counts)[order]  # of each shingle in turn
+    ranked = values[order]
+    starts, ends = np.searchsorted(ranked, values), np.searchsorted(ranked, values, "right")
+    sampled = sizes > SAMPLE
+    reach = np.where(sampled, values[first[1:] - 1], np.iinfo(np.int64).max)  # a sample is complete up to here
+
+    _, group, members = np.unique(labels, return_inverse=True, return_counts=True)
+    links = []
+    for row in np.flatnonzero(group != members.argmax()):
+        own = slice(first[row], first[row + 1])
+        both = np.bincount(np.concatenate([holders[a:b] for a, b in zip(starts[own].tolist(), ends[own].tolist())]),
+                           minlength=len(ids))
+        theirs = np.add.reduceat(values <= reach[row], first[:-1], dtype=np.int64) if sampled[row] else counts
+        either = theirs + np.searchsorted(values[own], reach, "right") - both
+        unsure = sampled | sampled[row]
+        linked = ~unsure & (100 * both >= SIMILAR_PERCENT * either)
+        while len(other := np.flatnonzero(linked & (group != group[row]))):
+            links.append((row, other[0], True))
+            group[group == group[other[0]]] = group[row]
+        likely = np.flatnonzero(unsure & (100 * both >= LIKELY_PERCENT * either) & (group != group[row]))
+        best = np.lexsort((ids[likely], -both[likely] / either[likely]))[:CLOSEST]
+        links += [(row, other, False) for other in likely[best]]
+    a, b, sure = np.array(links, np.int64).reshape(-1, 3).T
+    return pa.table({"home": np.repeat(region["home"].to_numpy()[:1], len(a)),
+                     "a": np.maximum(ids[a], ids[b]), "b": np.minimum(ids[a], ids[b]), "sure": sure.astype(bool)})
 
 
 def group_documents(docs: DataFrame) -> DataFrame:
@@ -196,8 +218,15 @@ def group_documents(docs: DataFrame) -> DataFrame:
     stars = (members.where("id != hub.id").where(similar_size("n", "hub.n"))
              .select(F.col("id").alias("a"), F.col("hub.id").alias("b")).distinct())
     labels = link_components(confirm(stars, sets))
-    while not (found := cut(confirm(neighbour_pairs(members, reps, labels), sets))).isEmpty():
+    while True:
+        pairs = cut(region_links(members, reps, labels, sets))
+        likely = pairs.where("not sure")
+        found = cut(pairs.where("sure").select("a", "b").union(confirm(likely.select("a", "b").distinct(), sets)))
+        if found.isEmpty():
+            break
         labels = link_components(labels.toDF("a", "b").union(found))
+        # Only regions with likely pairs can hold links that were not looked at.
+        members = members.join(likely.select(F.col("home").alias("key")).distinct(), "key", "left_semi")
 
     classes = (reps.withColumnRenamed("id", "rep").join(labels.withColumnRenamed("id", "rep"), "rep", "left")
                .select("set_a", "set_b", F.coalesce("component", "rep").alias("component")))

@@ -124,6 +124,16 @@ def test_near_duplicates_equal_all_pairs(docs, rows):
     assert kept.columns == docs.columns and kept.count() == len(set(parent.values()))
 
 
+def test_sampled_sets_and_divided_regions_give_the_same_groups(docs, monkeypatch):
+    """Large sets and crowded regions take other ways to the same links."""
+    want = found(near_duplicates.group_documents(docs))
+    monkeypatch.setattr(near_duplicates, "SAMPLE", 48)
+    monkeypatch.setattr(near_duplicates, "LIKELY_PERCENT", 40)
+    assert found(near_duplicates.group_documents(docs)) == want
+    monkeypatch.setattr(near_duplicates, "LEAF", 8)
+    assert found(near_duplicates.group_documents(docs)) == want
+
+
 def test_repeats_equal_a_plain_scan(docs, rows):
     got, seen = found(repeats.removal_report(docs)), set()
     for doc_id, text, *_ in sorted(rows):
