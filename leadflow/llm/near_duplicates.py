@@ -8,11 +8,14 @@ region.  Candidates come from regions in two ways:
 * every member is compared with the region's smallest id, which joins a large
   group of near copies with one comparison each;
 * where a region still holds documents that are not connected, their shingle sets
-  are compared with all others of the region.  A crowded region is first divided by
-  more signature values, as deep as it needs.
+  are compared with all others of the region.
 
 Links are confirmed on the full shingle sets.  Very long documents are compared by
 a sample of their sets first, and only likely pairs are looked at in full.
+
+The documents of regions too crowded for that are joined on their rarest shingles
+instead: two sets that are similar enough always share one of these, while a
+template that many documents follow is common and brings no two of them together.
 """
 
 from __future__ import annotations
@@ -32,9 +35,10 @@ from leadflow.llm.storage import cut, read_table
 SHINGLE = 4
 SIMILAR_PERCENT = 80
 TREES = 21
-DEPTHS = (3, 6, 12, 24, 63)  # signature values shared in a region, from shallow to deep
-VALUES = TREES * DEPTHS[0]
-LEAF = 4000
+DEPTH = 3  # signature values shared in a region
+VALUES = TREES * DEPTH
+LEAF = 4000  # documents of a region, or holders of a rare shingle, that one task compares
+SLOT_BITS = 18  # shingles are counted by so many leading bits of their hash
 SAMPLE = 512  # smallest shingle hashes that stand for a larger set within a region
 LIKELY_PERCENT = 70  # estimated from samples; similar sets reach 80, give or take 2
 CLOSEST = 20  # likely pairs of a document that are looked at in full at a time
@@ -109,10 +113,9 @@ def full_sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(collect, "doc_id long, shingles array<long>")
 
 
-def region_key(tree: F.Column, depth: int) -> F.Column:
-    """Hash of the first ``depth`` signature values in a tree's order."""
-    turned = F.concat(F.slice("signature", tree * DEPTHS[0] + 1, VALUES), F.slice("signature", 1, tree * DEPTHS[0]))
-    return F.xxhash64(tree, F.slice(turned, 1, depth))
+def region_key(tree: F.Column) -> F.Column:
+    """Hash of the first signature values in a tree's order."""
+    return F.xxhash64(tree, F.slice("signature", tree * DEPTH + 1, DEPTH))
 
 
 def confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -128,35 +131,83 @@ def similar_size(a: str, b: str) -> F.Column:
     return 100 * F.least(a, b) >= SIMILAR_PERCENT * F.greatest(a, b)
 
 
-def region_links(members: DataFrame, reps: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
+def unfinished(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members (key, id, n) of the regions that hold several labels, with label and the region's count of members."""
+    rows = members.join(labels, "id", "left").select("key", "id", "n", F.coalesce("component", "id").alias("label"))
+    sizes = (rows.groupBy("key").agg(F.count("*").alias("members"), F.min("label").alias("l"), F.max("label").alias("h"))
+             .where("l != h").select("key", "members"))
+    return cut(rows.join(sizes, "key"))
+
+
+def region_links(rows: DataFrame, sets: DataFrame) -> DataFrame:
     """Links (home, a, b, sure) between documents of a region that are not connected so far.
 
-    ``members`` has id, n, tree and key of every shared region, the later ``home``;
-    regions whose documents all carry one label are done.  Regions beyond ``LEAF``
-    documents are divided by more signature values until they are small or run out
-    of them.  Pairs that are not sure are likely only.
+    ``home`` is the region's key.  Pairs that are not sure are likely only.
     """
-    label = F.coalesce("component", "id").alias("label")
-    current = members.join(labels, "id", "left").select("id", "n", "tree", "key", F.col("key").alias("home"), label)
-
-    def unfinished(rows: DataFrame) -> DataFrame:
-        sizes = (rows.groupBy("key").agg(F.count("*").alias("members"), F.min("label").alias("l"), F.max("label").alias("h"))
-                 .where("l != h").select("key", "members"))
-        return rows.join(sizes, "key")
-
-    ready = cut(unfinished(current))
-    crowded = ready.where(F.col("members") > LEAF).join(reps.select("id", "signature"), "id")
-    ready = ready.where(F.col("members") <= LEAF)
-    for depth in DEPTHS[1:]:
-        if crowded.isEmpty():
-            break
-        divided = cut(unfinished(crowded.drop("members").withColumn("key", region_key(F.col("tree"), depth))))
-        ready = ready.union(divided.where((F.col("members") <= LEAF) | F.lit(depth == DEPTHS[-1])).select(ready.columns))
-        crowded = divided.where(F.col("members") > LEAF)
-
     samples = sets.select("id", F.slice(F.array_sort("shingles"), 1, SAMPLE).alias("sample"))
-    return (ready.select("key", "home", "id", "n", "label").join(samples, "id")
-            .groupBy("key").applyInArrow(compare_region, "home long, a long, b long, sure boolean"))
+    return (rows.select(F.col("key").alias("home"), "id", "n", "label").join(samples, "id")
+            .groupBy("home").applyInArrow(compare_region, "home long, a long, b long, sure boolean"))
+
+
+def rarest_shingles(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The rarest shingles of documents (id, label): id, n, label, shingle, place and short.
+
+    All sets are ordered alike, rare shingles first.  Of two sets that are similar
+    enough, the first shingle they share has such a low ``place`` (from 1) in both that
+    the larger set lists it here, and the smaller one too, as one of its ``short`` list.
+    """
+    wanted = sets.join(docs, "id")
+    slots = (wanted.select(F.explode("shingles").alias("shingle"))
+             .select(F.shiftrightunsigned("shingle", 64 - SLOT_BITS).alias("slot")))
+    counted = slots.groupBy("slot").agg(F.count("*").alias("n")).toArrow()
+    holders = np.zeros(1 << SLOT_BITS, np.int64)
+    holders[counted["slot"].to_numpy()] = counted["n"].to_numpy()
+    common = docs.sparkSession.sparkContext.broadcast(holders)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("shingles")
+            values, size = lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
+            owner = np.repeat(np.arange(len(size)), size)
+            often = common.value[values.view(np.uint64) >> np.uint64(64 - SLOT_BITS)]
+            order = np.lexsort((values, often, owner))
+            place = np.arange(len(values)) - np.repeat(np.cumsum(size) - size, size) + 1
+            n = size[owner]
+            listed = 100 * (n - place + 1) >= SIMILAR_PERCENT * n
+            short = (100 + SIMILAR_PERCENT) * (n - place + 1) >= 2 * SIMILAR_PERCENT * n
+            rows = pa.array(owner[listed])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(rows), pa.array(n[listed]), batch.column("label").take(rows),
+                 pa.array(values[order][listed]), pa.array(place[listed]), pa.array(short[listed])],
+                ["id", "n", "label", "shingle", "place", "short"])
+
+    return wanted.select("id", "label", "shingles").mapInArrow(
+        choose, "id long, n long, label long, shingle long, place long, short boolean")
+
+
+def rare_pairs(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs (a, b) of documents (id, label) with different labels that can be similar enough.
+
+    Among the holders of a shingle, those of the most frequent label meet only the
+    others, and the holders that meet are dealt out ``LEAF`` at a time.
+    """
+    listed = cut(rarest_shingles(docs, sets))
+    held = (listed.groupBy("shingle", "label").agg(F.count("*").alias("c")).groupBy("shingle")
+            .agg(F.max_by("label", "c").alias("most"), F.sum("c").alias("holders"), F.count("*").alias("labels"))
+            .where("labels > 1").select("shingle", "most", F.ceil(F.col("holders") / LEAF).cast("int").alias("shares")))
+    rows = listed.join(held, "shingle").withColumn("other", F.col("label") != F.col("most"))
+    larger = rows.select("shingle", "other", F.pmod(F.hash("id"), "shares").alias("share"),
+                         F.struct("id", "n", "label", "place").alias("x"))
+    meets = F.when(F.col("other"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
+    smaller = (rows.where("short")
+               .select("shingle", "shares", F.explode(meets).alias("other"), F.struct("id", "n", "label", "place").alias("y"))
+               .select("shingle", "other", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), "y"))
+    # What two sets can share from a common shingle on.
+    rest = 1 + F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
+    return (larger.join(smaller, ["shingle", "other", "share"])
+            .where("x.label != y.label and x.n >= y.n").where(similar_size("x.n", "y.n"))
+            .where((100 + SIMILAR_PERCENT) * rest >= SIMILAR_PERCENT * (F.col("x.n") + F.col("y.n")))
+            .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct())
 
 
 def compare_region(region: pa.Table) -> pa.Table:
@@ -209,7 +260,7 @@ def group_documents(docs: DataFrame) -> DataFrame:
                .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("signature").alias("signature")))
     trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
     rows = (reps.select("id", "n", "signature", trees)
-            .select("id", "n", "tree", region_key(F.col("tree"), DEPTHS[0]).alias("key")))
+            .select("id", "n", "tree", region_key(F.col("tree")).alias("key")))
     regions = rows.groupBy("key").agg(F.count("*").alias("members"), F.min(F.struct("id", "n")).alias("hub"))
     members = cut(rows.join(regions.where("members > 1").drop("members"), "key"))
 
@@ -218,15 +269,23 @@ def group_documents(docs: DataFrame) -> DataFrame:
     stars = (members.where("id != hub.id").where(similar_size("n", "hub.n"))
              .select(F.col("id").alias("a"), F.col("hub.id").alias("b")).distinct())
     labels = link_components(confirm(stars, sets))
+    rows = unfinished(members, labels)
+    crowded = rows.where(F.col("members") > LEAF).select("key").distinct()
+    rows = rows.where(F.col("members") <= LEAF)
     while True:
-        pairs = cut(region_links(members, reps, labels, sets))
+        pairs = cut(region_links(rows, sets))
         likely = pairs.where("not sure")
         found = cut(pairs.where("sure").select("a", "b").union(confirm(likely.select("a", "b").distinct(), sets)))
         if found.isEmpty():
             break
         labels = link_components(labels.toDF("a", "b").union(found))
         # Only regions with likely pairs can hold links that were not looked at.
-        members = members.join(likely.select(F.col("home").alias("key")).distinct(), "key", "left_semi")
+        members_left = members.join(likely.select(F.col("home").alias("key")).distinct(), "key", "left_semi")
+        rows = unfinished(members_left, labels)
+    rows = unfinished(members.join(crowded, "key", "left_semi"), labels)
+    if not rows.isEmpty():
+        found = confirm(rare_pairs(rows.select("id", "label").distinct(), sets), sets)
+        labels = link_components(labels.toDF("a", "b").union(found))
 
     classes = (reps.withColumnRenamed("id", "rep").join(labels.withColumnRenamed("id", "rep"), "rep", "left")
                .select("set_a", "set_b", F.coalesce("component", "rep").alias("component")))

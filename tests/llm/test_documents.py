@@ -134,6 +134,26 @@ def test_sampled_sets_and_divided_regions_give_the_same_groups(docs, monkeypatch
     assert found(near_duplicates.group_documents(docs)) == want
 
 
+def texts_on_one_template():
+    """Made-up texts of 15 fixed and 15 chosen passages, each held by many; the last 20 have a near copy."""
+    draw, rows = random.Random(3), []
+    for number in range(320):
+        text = [f"p{k}v{draw.randint(0, 1) if k % 2 else 0}w{j}" for k in range(30) for j in range(10)]
+        rows.append((number, " ".join(text)))
+        if number >= 300:
+            at = draw.randint(20, 250)
+            rows.append((1000 + number, " ".join([*text[:at], *(f"changed{number}x{k}" for k in range(25)), *text[at + 25:]])))
+    return rows
+
+
+def test_near_duplicates_are_found_in_a_crowd_on_one_template(spark, monkeypatch):
+    rows = texts_on_one_template()
+    _, parent = exact_components(rows)
+    monkeypatch.setattr(near_duplicates, "LEAF", 2)
+    got = found(near_duplicates.group_documents(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: r.component_id for i, r in got.items()} == parent
+
+
 def test_repeats_equal_a_plain_scan(docs, rows):
     got, seen = found(repeats.removal_report(docs)), set()
     for doc_id, text, *_ in sorted(rows):
