@@ -13,8 +13,8 @@ region.  Candidates come from regions in two ways:
 Links are confirmed on the full shingle sets.  Very long documents are compared by
 a sample of their sets first, and only likely pairs are looked at in full.
 
-The documents of regions too crowded for that are joined on their rarest shingles
-instead: two sets that are similar enough always share one of these, while a
+The documents of regions too crowded for that, or with more likely pairs than are
+looked at, are joined on their rarest shingles instead: two sets that are similar enough always share one of these, while a
 template that many documents follow is common and brings no two of them together.
 """
 
@@ -41,7 +41,7 @@ LEAF = 4000  # documents of a region, or holders of a rare shingle, that one tas
 SLOT_BITS = 18  # shingles are counted by so many leading bits of their hash
 SAMPLE = 512  # smallest shingle hashes that stand for a larger set within a region
 LIKELY_PERCENT = 70  # estimated from samples; similar sets reach 80, give or take 2
-CLOSEST = 20  # likely pairs of a document that are looked at in full at a time
+CLOSEST = 20  # likely pairs of a document that are looked at in full; with more, its region is joined
 FACTORS = np.random.default_rng(7).integers(1, 1 << 31, (VALUES, 2), dtype=np.uint32) * 2 + np.uint32(1)
 
 
@@ -140,13 +140,14 @@ def unfinished(members: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def region_links(rows: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links (home, a, b, sure) between documents of a region that are not connected so far.
+    """Links (home, a, b, sure, more) between documents of a region that are not connected so far.
 
-    ``home`` is the region's key.  Pairs that are not sure are likely only.
+    ``home`` is the region's key.  Pairs that are not sure are likely only; ``more``
+    marks those of documents with further likely pairs, which are not given.
     """
     samples = sets.select("id", F.slice(F.array_sort("shingles"), 1, SAMPLE).alias("sample"))
     return (rows.select(F.col("key").alias("home"), "id", "n", "label").join(samples, "id")
-            .groupBy("home").applyInArrow(compare_region, "home long, a long, b long, sure boolean"))
+            .groupBy("home").applyInArrow(compare_region, "home long, a long, b long, sure boolean, more boolean"))
 
 
 def rarest_shingles(docs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -215,7 +216,7 @@ def compare_region(region: pa.Table) -> pa.Table:
 
     Between sets of up to ``SAMPLE`` shingles the links are sure, and one is given
     for every two labels that they join.  Where a larger set takes part, each
-    document's ``CLOSEST`` likely partners with other labels are given.
+    document's ``CLOSEST`` likeliest partners with other labels are given.
     """
     ids, sizes, labels = (region[c].to_numpy() for c in ("id", "n", "label"))
     samples = region["sample"].combine_chunks()
@@ -239,14 +240,15 @@ def compare_region(region: pa.Table) -> pa.Table:
         unsure = sampled | sampled[row]
         linked = ~unsure & (100 * both >= SIMILAR_PERCENT * either)
         while len(other := np.flatnonzero(linked & (group != group[row]))):
-            links.append((row, other[0], True))
+            links.append((row, other[0], True, False))
             group[group == group[other[0]]] = group[row]
         likely = np.flatnonzero(unsure & (100 * both >= LIKELY_PERCENT * either) & (group != group[row]))
         best = np.lexsort((ids[likely], -both[likely] / either[likely]))[:CLOSEST]
-        links += [(row, other, False) for other in likely[best]]
-    a, b, sure = np.array(links, np.int64).reshape(-1, 3).T
+        links += [(row, other, False, len(likely) > CLOSEST) for other in likely[best]]
+    a, b, sure, more = np.array(links, np.int64).reshape(-1, 4).T
     return pa.table({"home": np.repeat(region["home"].to_numpy()[:1], len(a)),
-                     "a": np.maximum(ids[a], ids[b]), "b": np.minimum(ids[a], ids[b]), "sure": sure.astype(bool)})
+                     "a": np.maximum(ids[a], ids[b]), "b": np.minimum(ids[a], ids[b]),
+                     "sure": sure.astype(bool), "more": more.astype(bool)})
 
 
 def group_documents(docs: DataFrame) -> DataFrame:
@@ -270,19 +272,11 @@ def group_documents(docs: DataFrame) -> DataFrame:
              .select(F.col("id").alias("a"), F.col("hub.id").alias("b")).distinct())
     labels = link_components(confirm(stars, sets))
     rows = unfinished(members, labels)
-    crowded = rows.where(F.col("members") > LEAF).select("key").distinct()
-    rows = rows.where(F.col("members") <= LEAF)
-    while True:
-        pairs = cut(region_links(rows, sets))
-        likely = pairs.where("not sure")
-        found = cut(pairs.where("sure").select("a", "b").union(confirm(likely.select("a", "b").distinct(), sets)))
-        if found.isEmpty():
-            break
-        labels = link_components(labels.toDF("a", "b").union(found))
-        # Only regions with likely pairs can hold links that were not looked at.
-        members_left = members.join(likely.select(F.col("home").alias("key")).distinct(), "key", "left_semi")
-        rows = unfinished(members_left, labels)
-    rows = unfinished(members.join(crowded, "key", "left_semi"), labels)
+    pairs = cut(region_links(rows.where(F.col("members") <= LEAF), sets))
+    likely = pairs.where("not sure").select("a", "b").distinct()
+    labels = link_components(labels.toDF("a", "b").union(pairs.where("sure").select("a", "b")).union(confirm(likely, sets)))
+    left = rows.where(F.col("members") > LEAF).select("key").union(pairs.where("more").select("home")).distinct()
+    rows = unfinished(members.join(left, "key", "left_semi"), labels)
     if not rows.isEmpty():
         found = confirm(rare_pairs(rows.select("id", "label").distinct(), sets), sets)
         labels = link_components(labels.toDF("a", "b").union(found))

@@ -154,6 +154,17 @@ def test_near_duplicates_are_found_in_a_crowd_on_one_template(spark, monkeypatch
     assert {i: r.component_id for i, r in got.items()} == parent
 
 
+def test_near_duplicates_are_found_behind_many_likelier_pairs(spark, monkeypatch):
+    """Small samples of the sets rank many near misses before the only true partner."""
+    rows = texts_on_one_template()
+    _, parent = exact_components(rows)
+    monkeypatch.setattr(near_duplicates, "SAMPLE", 24)
+    monkeypatch.setattr(near_duplicates, "LIKELY_PERCENT", 40)
+    monkeypatch.setattr(near_duplicates, "CLOSEST", 1)
+    got = found(near_duplicates.group_documents(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: r.component_id for i, r in got.items()} == parent
+
+
 def test_repeats_equal_a_plain_scan(docs, rows):
     got, seen = found(repeats.removal_report(docs)), set()
     for doc_id, text, *_ in sorted(rows):
