@@ -32,7 +32,7 @@ from leadflow.llm.components import link_components
 from leadflow.llm.quality import repeated_per_document
 from leadflow.llm.storage import cut, read_table
 
-SHINGLE = 4
+SHINGLE = 5  # words
 SIMILAR_PERCENT = 80
 TREES = 21
 DEPTH = 3  # signature values shared in a region
@@ -82,12 +82,12 @@ def signatures(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
-def sketch(docs: DataFrame) -> DataFrame:
+def sketch(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
     """doc_id, n_shingles, two set hashes and signature of every document."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tx.slices(batches, "text"):
-            hashes, first = shingle_sets(tx.flat_bytes(batch.column("text")))
+            hashes, first = shingle_sets(tx.flat_bytes(batch.column("text")), size)
             values = signatures(hashes, first)
             totals = [tx.sums_by_document(tx.mix(hashes + np.uint64(salt)).view(np.int64), first) for salt in (1, 2)]
             places = pa.array(np.arange(len(first), dtype=np.int32) * VALUES)
@@ -100,12 +100,12 @@ def sketch(docs: DataFrame) -> DataFrame:
         measure, "doc_id long, n_shingles long, set_a long, set_b long, signature array<int>")
 
 
-def full_sets(docs: DataFrame) -> DataFrame:
+def full_sets(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
     """doc_id and distinct shingle hashes of every document."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tx.slices(batches, "text"):
-            hashes, first = shingle_sets(tx.flat_bytes(batch.column("text")))
+            hashes, first = shingle_sets(tx.flat_bytes(batch.column("text")), size)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.ListArray.from_arrays(
                     pa.array(first.astype(np.int32)), pa.array(hashes.view(np.int64)))], ["doc_id", "shingles"])
@@ -251,13 +251,13 @@ def compare_region(region: pa.Table) -> pa.Table:
                      "sure": sure.astype(bool), "more": more.astype(bool)})
 
 
-def group_documents(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, component_id and kept of every document.
+def group_documents(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
+    """doc_id, n_shingles, component_id and kept of every document, by shingles of ``size`` words.
 
     Texts without a word have no shingle and stand alone, copies included.  A
     component is named by its smallest doc_id, the one that is kept.
     """
-    sketches = cut(sketch(docs))
+    sketches = cut(sketch(docs, size))
     reps = cut(sketches.where("n_shingles > 0").groupBy("set_a", "set_b")
                .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("signature").alias("signature")))
     trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
@@ -267,7 +267,8 @@ def group_documents(docs: DataFrame) -> DataFrame:
     members = cut(rows.join(regions.where("members > 1").drop("members"), "key"))
 
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
-    sets = cut(full_sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")).withColumnRenamed("doc_id", "id"))
+    sets = cut(full_sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), size)
+               .withColumnRenamed("doc_id", "id"))
     stars = (members.where("id != hub.id").where(similar_size("n", "hub.n"))
              .select(F.col("id").alias("a"), F.col("hub.id").alias("b")).distinct())
     labels = link_components(confirm(stars, sets))
@@ -289,12 +290,12 @@ def group_documents(docs: DataFrame) -> DataFrame:
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
     """The documents without all but one of each group of near duplicates."""
-    surplus = group_documents(docs).where("not kept").select("doc_id")
+    surplus = group_documents(docs, size).where("not kept").select("doc_id")
     return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Near-duplicate group of every document."""
-    return group_documents(read_table(spark, data_dir, "documents"))
+    """Near-duplicate group of every document, by shingles of four words."""
+    return group_documents(read_table(spark, data_dir, "documents"), 4)

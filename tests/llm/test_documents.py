@@ -97,12 +97,12 @@ def test_codewords_differ_in_several_bits():
         assert min((a != b).sum() for k, a in enumerate(codes) for b in codes[:k]) >= 4
 
 
-def exact_components(rows):
+def exact_components(rows, size=5):
     low = str.maketrans({chr(65 + i): chr(97 + i) for i in range(26)})
     sets = {}
     for doc_id, text, *_ in rows:
         w = words((text or "").translate(low))
-        sets[doc_id] = {tuple(w[k:k + 4]) for k in range(max(1, len(w) - 3))} if w else set()
+        sets[doc_id] = {tuple(w[k:k + size]) for k in range(max(1, len(w) - size + 1))} if w else set()
     parent = {i: i for i in sets}
     for _ in sets:
         for a in sets:
@@ -115,15 +115,25 @@ def exact_components(rows):
     return sets, parent
 
 
-def test_near_duplicates_equal_all_pairs(docs, rows):
-    sets, parent = exact_components(rows)
-    got = found(near_duplicates.group_documents(docs))
+@pytest.mark.parametrize("size", [4, 5])
+def test_near_duplicates_equal_all_pairs(docs, rows, size):
+    sets, parent = exact_components(rows, size)
+    got = found(near_duplicates.group_documents(docs, size))
     assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in got.items()} == {
         i: (len(sets[i]), parent[i], parent[i] == i) for i in sets}
-    kept = near_duplicates.keep_one_of_each(docs)
+    kept = near_duplicates.keep_one_of_each(docs, size)
     assert kept.columns == docs.columns and kept.count() == len(set(parent.values()))
 
 
+def test_texts_alike_only_on_short_shingles_are_both_kept(spark):
+    """Three changed words of 112 leave 80 % of the 4-word shingles but 76 % of the 5-word ones."""
+    text = [f"w{k}" for k in range(112)]
+    other = [f"other{k}" if k in (20, 50, 80) else word for k, word in enumerate(text)]
+    pair = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(other))], "doc_id long, text string")
+    assert near_duplicates.keep_one_of_each(pair).count() == 2
+    assert near_duplicates.keep_one_of_each(pair, 4).count() == 1
+
+
 def test_sampled_sets_and_divided_regions_give_the_same_groups(docs, monkeypatch):
     """Large sets and crowded regions take other ways to the same links."""
     want = found(near_duplicates.group_documents(docs))
