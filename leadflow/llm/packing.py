@@ -163,11 +163,11 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Place of every document piece in sequences of 4096 tokens."""
-    return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    """Place of every document piece in sequences of 4096 tokens; a checksum stands for its ids."""
+    return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_dir, keep_ids=False)
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Tokenize and pack all documents; a checksum stands for each piece's ids."""
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, keep_ids: bool = True) -> DataFrame:
+    """Tokenize and pack all documents: every piece with its place and, unless left out, its ids."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return pack(tokenize_pieces(docs, os.path.join(folder, "word_bpe_49k.json"), keep_ids=False))
+    return pack(tokenize_pieces(docs, os.path.join(folder, "word_bpe_49k.json"), keep_ids=keep_ids))

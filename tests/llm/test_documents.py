@@ -228,6 +228,15 @@ def test_packing_keeps_all_tokens_without_gaps(docs, rows):
     assert len(by_sequence) <= 1.05 * sum(p.length for p in pieces) / 256 + 1
 
 
+def test_packed_documents_hold_their_ids(docs, rows):
+    folder = os.environ["TOKENIZER_DIR"]
+    library = Tokenizer.from_file(os.path.join(folder, "word_bpe_49k.json"))
+    got = found(packing.pack_documents(docs.where("doc_id < 90"), folder))
+    for doc_id, text, *_ in rows[:90]:
+        ids = [*library.encode(text, add_special_tokens=False).ids, 1]
+        assert np.frombuffer(got[doc_id].ids, "<u4").tolist() == ids, doc_id
+
+
 def test_pieces_equal_the_library_and_decode_to_the_text(docs, rows):
     import sentencepiece
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
