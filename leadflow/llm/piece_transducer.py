@@ -155,15 +155,14 @@ class Transducer:
         return out.decode(errors="replace").replace(BLANK, " ")[1:]
 
 
-def encode_documents(docs: DataFrame, model_file: str, keep_ids: bool = True) -> DataFrame:
+def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     """doc_id, n_pieces, ids_crc32, restored and ids of every document's whole text.
 
     ``restored`` tells whether decoding gives the text back, which fails only for
     texts that hold the blank mark itself.  A null or empty text has no pieces.
-    Without ``keep_ids`` the ids column is left out.
     """
     machine = docs.sparkSession.sparkContext.broadcast(load_pieces(model_file))
-    names = ["doc_id", "n_pieces", "ids_crc32", "restored", "ids"][:4 + keep_ids]
+    names = ["doc_id", "n_pieces", "ids_crc32", "restored", "ids"]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transducer = Transducer(*machine.value)
@@ -174,13 +173,13 @@ def encode_documents(docs: DataFrame, model_file: str, keep_ids: bool = True) ->
                        pa.array(map(zlib.crc32, ids), pa.int64()),
                        pa.array([transducer.decode(x) == text for x, text in zip(ids, texts)], pa.bool_()),
                        pa.array(ids, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns[:len(names)], names)
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     return docs.select("doc_id", "text").mapInArrow(
-        encode, "doc_id long, n_pieces long, ids_crc32 long, restored boolean" + ", ids binary" * keep_ids)
+        encode, "doc_id long, n_pieces long, ids_crc32 long, restored boolean, ids binary")
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Piece counts, a checksum of the ids and the round trip of every document."""
+    """Piece ids of every document, with their count, checksum and round trip."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return encode_documents(read_table(spark, data_dir, "documents"), os.path.join(folder, "piece_bpe_32k.model"), keep_ids=False)
+    return encode_documents(read_table(spark, data_dir, "documents"), os.path.join(folder, "piece_bpe_32k.model"))

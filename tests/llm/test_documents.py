@@ -247,6 +247,15 @@ def test_pieces_equal_the_library_and_decode_to_the_text(docs, rows):
         assert got[doc_id].restored
 
 
+def test_encoded_documents_hold_their_ids(spark, docs, rows, tmp_path):
+    import sentencepiece
+    folder = os.environ["TOKENIZER_DIR"]
+    library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, "piece_bpe_32k.model"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    got = found(piece_transducer.encoded_documents(spark, str(tmp_path), folder))
+    assert all(np.frombuffer(got[i].ids, "<u4").tolist() == library.encode(text or "") for i, text, *_ in rows)
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.where("doc_id < 0")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
