@@ -31,6 +31,15 @@ def test_an_email_promoted_by_one_job_is_skipped_by_the_others(spark, tmp_path):
     assert sent("2025-07-02", "daily", "a@x.test") == {}
 
 
+def test_many_promotions_are_cut_into_bounded_requests(spark, tmp_path):
+    emails, root = [f"{k:04}@x.test" for k in range(1003)], str(tmp_path)
+    for count in (1001, 1003):
+        requests.promote_once(spark, _promotions(spark, *emails[:count]), root, "2025-07-01", f"{root}/promoted", "event")
+    found = requests.read_outbox(spark, root, "2025-07-01").orderBy("batch_no").collect()
+    sent = [[i["email"] for i in json.loads(r.body)["request"]] for r in found]
+    assert sent == [emails[:500], emails[500:1000], emails[1000:1001], emails[1001:]]
+
+
 def test_outbox_holds_each_request_once_and_keeps_ids(spark, tmp_path):
     data, out = oracle.sf_dir("sf0.01"), str(tmp_path / "box")
     rows = [r.asDict() for r in jobs.request_outbox(spark, data, out_dir=out).collect()]
