@@ -31,7 +31,8 @@ LONGEST_REMEMBERED = 64
 def load_pieces(model_file: str) -> tuple[dict[str, tuple[int, float]], list[int]]:
     """Id and score of every text piece, and the ids of the 256 byte pieces.
 
-    Raises for models that normalise text other than by marking blanks.
+    Raises for models that normalise text other than by marking blanks, and for those
+    that weigh pieces by probability; merge-based ones rank them by whole numbers.
     """
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     if model.normalize(" a  ﬁ ") != f"{BLANK}{BLANK}a{BLANK}{BLANK}ﬁ{BLANK}":
@@ -43,6 +44,8 @@ def load_pieces(model_file: str) -> tuple[dict[str, tuple[int, float]], list[int
             codes[int(name[3:5], 16)] = number
         elif not (model.is_control(number) or model.is_unknown(number) or model.is_unused(number)):
             pieces[name] = number, model.get_score(number)
+    if any(score != int(score) for _, score in pieces.values()):
+        raise ValueError("needs a merge-based model")
     return pieces, codes
 
 

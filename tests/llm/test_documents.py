@@ -247,6 +247,16 @@ def test_pieces_equal_the_library_and_decode_to_the_text(docs, rows):
         assert got[doc_id].restored
 
 
+def test_models_that_weigh_pieces_by_probability_are_rejected(rows, tmp_path):
+    import sentencepiece
+    sentencepiece.SentencePieceTrainer.train(
+        sentence_iterator=iter([text for _, text, *_ in rows[:90]]), model_prefix=str(tmp_path / "unigram"), vocab_size=90,
+        hard_vocab_limit=False, model_type="unigram", normalization_rule_name="identity", remove_extra_whitespaces=False,
+        minloglevel=2)
+    with pytest.raises(ValueError, match="merge-based"):
+        piece_transducer.load_pieces(str(tmp_path / "unigram.model"))
+
+
 def test_encoded_documents_hold_their_ids(spark, docs, rows, tmp_path):
     import sentencepiece
     folder = os.environ["TOKENIZER_DIR"]
