@@ -18,15 +18,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.llm.storage import cut, read_table
+from leadflow.llm.storage import cut
 
 MIN_LENGTH = 7  # letters of a word
 MIN_COUNT = 2  # occurrences of a word
 DOMINANCE = 10  # a form occurs so many times as often as its variant
-DROP_ONE_IN = 31  # runs that lose a letter
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 RUN = f"[A-Za-z\\u00C0-\\u00FF]{{{MIN_LENGTH},}}"
 GROUPS = ["e", "a", "i", "n", "o", "r", "s", "t", "l", "u", "d", "c", "m", "gh", "bp", "fvw", "jkqxyz"]  # others: the last
@@ -38,21 +37,19 @@ for number, letters in enumerate(GROUPS):
     GROUP_OF[[ord(letter) for letter in letters]] = number
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """(word, n): how often each word occurs in the texts, with its misprints.
+def letter_runs(docs: DataFrame) -> DataFrame:
+    """(doc_id, word) for every maximal run of at least ``MIN_LENGTH`` letters; a null text has none.
 
-    Words are maximal runs of letters.  One run in ``DROP_ONE_IN``, chosen by a checksum
-    of document and run, loses the letter that the checksum points to; this plants
-    variants whose right form is known.  A null text has no words.
+    A-Z become small letters; other capitals stay as they are.
     """
-    runs = docs.select("doc_id", F.explode(F.regexp_extract_all(
-        F.translate("text", UPPER, LOWER), F.lit(RUN), F.lit(0))).alias("run"))
-    code = F.crc32(F.concat_ws(":", F.col("doc_id").cast("string"), "run").cast("binary"))
-    place = (F.col("code") % F.length("run")).cast("int")
-    shorter = F.concat(F.substring("run", F.lit(1), place), F.substring("run", place + 2, F.length("run")))
-    word = F.when(F.col("code") % DROP_ONE_IN == 0, shorter).otherwise(F.col("run"))
-    return (runs.withColumn("code", code).select(word.alias("word")).where(F.length("word") >= MIN_LENGTH)
-            .groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_COUNT))
+    found = F.regexp_extract_all(F.translate("text", UPPER, LOWER), F.lit(RUN), F.lit(0))
+    return docs.select("doc_id", F.explode(found).alias("word"))
+
+
+def count_words(runs: DataFrame) -> DataFrame:
+    """(word, n) of all words that are long and frequent enough."""
+    return (runs.where(F.length("word") >= MIN_LENGTH).groupBy("word").agg(F.count("*").alias("n"))
+            .where(F.col("n") >= MIN_COUNT))
 
 
 def cell_of(word: str, length: int = 0, counts: tuple[int, ...] = (0,) * CELL_GROUPS) -> Column:
@@ -217,8 +214,3 @@ def variant_forms(words: DataFrame) -> DataFrame:
         roots, steps = roots.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root")), 2 * steps
     return (found.join(roots, "word", "left")
             .select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"))
-
-
-def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words of all documents with their likely right spelling."""
-    return variant_forms(count_words(read_table(spark, data_dir, "documents")))
