@@ -62,10 +62,10 @@ def best_member(only: F.Column | None = None) -> F.Column:
     return F.min_by(F.struct(*MEMBER_COLUMNS), rank)
 
 
-def best_list_member(rows: DataFrame) -> DataFrame:
+def best_list_member(rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per email key: the best list (priority order), then smallest seq."""
-    return (rows.groupBy("email_key").agg(best_member().alias("w"))
-            .select(F.col("email_key").alias("email"),
+    return (rows.groupBy(*by, "email_key").agg(best_member().alias("w"))
+            .select(*by, F.col("email_key").alias("email"),
                     *[F.col(f"w.{c}").alias(c) for c in MEMBER_COLUMNS]))
 
 
@@ -75,7 +75,7 @@ def tagged_values(values: DataFrame, fields: DataFrame) -> DataFrame:
     return values.where(F.col("field_id") != "").join(catalog, "field_id", "inner")
 
 
-def latest_answers(tagged: DataFrame, tags: dict[str, str]) -> DataFrame:
+def latest_answers(tagged: DataFrame, tags: dict[str, str], by: tuple[str, ...] = ()) -> DataFrame:
     """Wide row per contact: per tag, the value with the greatest seq (even a null).
 
     One hash aggregate with a conditional arg-max per tag: the pivot is done
@@ -86,25 +86,30 @@ def latest_answers(tagged: DataFrame, tags: dict[str, str]) -> DataFrame:
                      F.when(F.col("tag") == F.lit(tag), F.col("seq"))).alias(name)
             for name, tag in tags.items()]
     return (tagged.where(F.col("tag").isin(list(tags.values())))
-            .groupBy("contact_id").agg(*aggs)
-            .select("contact_id", *[F.col(f"{name}.v").alias(name) for name in tags]))
+            .groupBy(*by, "contact_id").agg(*aggs)
+            .select(*by, "contact_id", *[F.col(f"{name}.v").alias(name) for name in tags]))
 
 
-def conform_leads(contacts: DataFrame, values: DataFrame, fields: DataFrame) -> DataFrame:
-    """CRM A lead table: one row per email key in the shared lead columns."""
-    return leads_from_members(best_list_member(lead_rows(contacts)), values, fields)
+def conform_leads(contacts: DataFrame, values: DataFrame, fields: DataFrame,
+                  by: tuple[str, ...] = ()) -> DataFrame:
+    """CRM A lead table: one row per email key in the shared lead columns.
+
+    Columns named in ``by``, such as a run id, keep several lead tables apart.
+    """
+    return leads_from_members(best_list_member(lead_rows(contacts), by), values, fields, by)
 
 
-def leads_from_members(winners: DataFrame, values: DataFrame, fields: DataFrame) -> DataFrame:
+def leads_from_members(winners: DataFrame, values: DataFrame, fields: DataFrame,
+                       by: tuple[str, ...] = ()) -> DataFrame:
     """Lead rows from one winning member per email (``email`` plus
     ``MEMBER_COLUMNS``) and the contacts' custom-field answers."""
     tags = dict(ANSWER_TAGS, custom_phone=PHONE_TAG)
     # Answers are reduced to one row per contact before the shuffle, so
     # joining them to the winning contacts moves one row per contact.
-    answers = latest_answers(tagged_values(values, fields), tags)
+    answers = latest_answers(tagged_values(values, fields), tags, by)
     form = _list_lookup(LIST_FORMS)
-    lead = winners.join(answers, "contact_id", "left").select(
-        "email", "first_name", "last_name",
+    lead = winners.join(answers, [*by, "contact_id"], "left").select(
+        *by, "email", "first_name", "last_name",
         F.coalesce("phone", "custom_phone").alias("phone"),
         *ANSWER_TAGS.keys(),
         F.lit(None).cast("string").alias("origin"),
@@ -113,7 +118,7 @@ def leads_from_members(winners: DataFrame, values: DataFrame, fields: DataFrame)
         F.try_element_at(form, F.col("list_id")).alias("form"),
         F.lit(AGENCY).alias("agency"),
         F.lit(DEFAULT_ARM).alias("arm"))
-    return lead.select(*LEAD_COLUMNS)
+    return lead.select(*by, *LEAD_COLUMNS)
 
 
 def field_rejects(values: DataFrame, fields: DataFrame) -> DataFrame:

@@ -54,17 +54,20 @@ def membership(only: F.Column | None = None) -> list[F.Column]:
             F.max_by(latest, gate(F.col("seq"))).alias("w")]
 
 
-def members_per_key(rows: DataFrame) -> DataFrame:
+def members_per_key(rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per email key: membership of both lists and the latest read overall."""
-    return rows.groupBy("email_key").agg(*membership())
+    return rows.groupBy(*by, "email_key").agg(*membership())
 
 
-def conform_leads(contacts: DataFrame) -> DataFrame:
-    """CRM B lead table: one row per email key; a key in both lists is dropped."""
-    return leads_from_members(members_per_key(lead_rows(contacts)))
+def conform_leads(contacts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """CRM B lead table: one row per email key; a key in both lists is dropped.
 
+    Columns named in ``by``, such as a run id, keep several lead tables apart.
+    """
+    return leads_from_members(members_per_key(lead_rows(contacts), by), by)
 
-def leads_from_members(per_key: DataFrame) -> DataFrame:
+
+def leads_from_members(per_key: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Lead rows from the per-key membership (``email_key``, ``in_complete``,
     ``in_missing``, ``w``); a key on both lists yields no lead."""
     forms = []
@@ -72,12 +75,12 @@ def leads_from_members(per_key: DataFrame) -> DataFrame:
         forms += [F.lit(lid), F.lit(name)]
     attrs = F.col("w.attributes")
     lead = (per_key.where(~(F.col("in_complete") & F.col("in_missing")))
-            .select(F.col("email_key").alias("email"),
+            .select(*by, F.col("email_key").alias("email"),
                     *[F.try_element_at(attrs, F.lit(k)).alias(c) for c, k in ATTRIBUTE_KEYS.items()],
                     F.try_element_at(F.create_map(*forms), F.col("w.list_id")).alias("form"),
                     F.lit(AGENCY).alias("agency"),
                     F.lit(DEFAULT_ARM).alias("arm")))
-    return lead.select(*LEAD_COLUMNS)
+    return lead.select(*by, *LEAD_COLUMNS)
 
 
 def emails_in_both_lists(contacts: DataFrame) -> DataFrame:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from leadflow import schemas
-from leadflow.functions.arms import DEFAULT_SEED
+from leadflow.functions.arms import ARMS, DEFAULT_ARM, DEFAULT_SEED
 from leadflow.operators import experiment as ops
 from leadflow.operators import funnel, reports
-from leadflow.operators.leads import split_groups
+from leadflow.operators.leads import ALLOWED_ANSWERS, SECTOR_FREE_TEXT_PREFIX, answer_ok, split_groups
 from leadflow.plans import inputs, jobs
 from leadflow.plans.inputs import DEFAULT_AS_OF
 from leadflow.plans.publish import publish, read_table
@@ -131,6 +131,40 @@ def arm_uplift(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataF
     return reports.arm_uplift(_arm_status(spark, data_dir, as_of))
 
 
+def arm_balance(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Whether the arms are alike in their questionnaire answers, one statistic per question.
+
+    Missing and unknown answers do not count, and all free-text sectors are one answer.
+    """
+    leads = assigned_leads(spark, data_dir, seed).where(F.col("arm").isin(*ARMS))
+    free = F.col("sector").startswith(SECTOR_FREE_TEXT_PREFIX)
+    texts = {q: F.col(q) for q in ALLOWED_ANSWERS} | {"sector": F.when(free, F.lit(SECTOR_FREE_TEXT_PREFIX)).otherwise(F.col("sector"))}
+    return reports.arm_balance(leads, {q: F.when(answer_ok(q), text) for q, text in texts.items()})
+
+
+COMPLETE_SHEET, MISSING_SHEET = "Leads_w_complete_data", "Leads_w_missing_data"
+
+
+def campaign_lists(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """The trial's contact lists for sales and marketing, with each lead's funnel status.
+
+    Marketing gets every enrolled lead, sales those of its own arm.  A lead without a
+    status today stays on the list.  Both lists have a second sheet with the leads that
+    left their form incomplete.  Each list is written under ``as_of``, ordered by email.
+    """
+    status = inputs.reported(spark, data_dir, as_of, business_only=True).select("email", "status")
+    enrolled = enrolment(spark, data_dir).join(status, "email", "left").select(
+        F.lit(COMPLETE_SHEET).alias("sheet"), "email", "agency", "arm", "status")
+    incomplete = (funnel.classify(jobs.incomplete_leads(spark, data_dir), inputs.latest_accounts(spark, data_dir), as_of)
+                  .where(F.col("status") != funnel.UNCLASSIFIED)
+                  .select(F.lit(MISSING_SHEET).alias("sheet"), "email", "agency", F.lit(DEFAULT_ARM).alias("arm"), "status"))
+    lists = F.when(F.col("arm") == DEFAULT_ARM, F.array(F.lit("marketing"), F.lit("sales"))).otherwise(F.array(F.lit("marketing")))
+    rows = enrolled.unionByName(incomplete).select(F.explode(lists).alias("list"), "sheet", "email", "agency", "arm", "status")
+    path = f"{output_dir(spark, 'campaign_lists', data_dir, out_dir)}/lists"
+    files.write_snapshot(rows.orderBy("list", "email", "sheet", "agency"), path, as_of, by=("list",))
+    return read_table(spark, path, as_of).select(*rows.columns)
+
+
 _DRAW = ("CASE WHEN u < 0.4 THEN 'Business_Sales' WHEN u < 0.8 THEN 'Online' ELSE 'Control' END")
 _STORED_CTE = """
 stored AS (
@@ -200,12 +234,47 @@ FROM classified WHERE status <> 'Unclassified' GROUP BY arm"""
 
 STATUS_BY_ARM_SQL = _arm_status_sql(_BY_ARM)
 
-TRIAL_REPORT_SQL = _arm_status_sql(_BY_ARM, "business_latest").replace(
-    "latest_accounts AS (",
+_BUSINESS_LATEST = (
     "business_latest AS (\n  SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY customer_id "
     "ORDER BY subscription_date IS NULL DESC, subscription_date DESC, seq DESC) AS rn FROM account_history "
-    "WHERE company IS DISTINCT FROM 'none' AND flag IS DISTINCT FROM 'Employee') WHERE rn = 1),\n"
-    "latest_accounts AS (", 1)
+    "WHERE company IS DISTINCT FROM 'none' AND flag IS DISTINCT FROM 'Employee') WHERE rn = 1)")
+
+TRIAL_REPORT_SQL = _arm_status_sql(_BY_ARM, "business_latest").replace(
+    "latest_accounts AS (", f"{_BUSINESS_LATEST},\nlatest_accounts AS (", 1)
+
+_INCOMPLETE_CTE = inputs.classified_cte_sql().replace("account_flags", "all_flags").replace(
+    "classified AS (", "incomplete AS (").replace("FROM consolidated_leads l", "FROM (SELECT * FROM lead_union WHERE form = 'missing') l")
+
+CAMPAIGN_LISTS_SQL = f"""
+WITH {inputs.ACCOUNTS_CTE_SQL},{_BUSINESS_LATEST},{inputs.leads_cte_sql()},{_assigned_cte(_ARCHIVE_PAIRS)},
+{inputs.classified_cte_sql(DEFAULT_AS_OF, "business_latest")},{_INCOMPLETE_CTE},
+sheets AS (
+  SELECT 'Leads_w_complete_data' AS sheet, a.email, a.agency, a.arm, c.status
+  FROM (SELECT * FROM assigned WHERE {_NOT_STAFF}) a
+  LEFT JOIN (SELECT email, status FROM classified WHERE status <> 'Unclassified') c USING (email)
+  UNION ALL SELECT 'Leads_w_missing_data', email, agency, 'Business_Sales', status FROM incomplete WHERE status <> 'Unclassified')
+SELECT 'marketing' AS list, * FROM sheets UNION ALL SELECT 'sales', * FROM sheets WHERE arm = 'Business_Sales'"""
+
+_QUESTIONS_SQL = " UNION ALL ".join(
+    f"SELECT '{q}' AS question, arm, " + (f"CASE WHEN {q} LIKE 'Other: %' THEN 'Other: ' ELSE {q} END" if q == "sector" else q)
+    + f" AS answer FROM answered WHERE {q} IN ({', '.join(repr(a) for a in allowed)})" + (f" OR {q} LIKE 'Other: %'" if q == "sector" else "")
+    for q, allowed in ALLOWED_ANSWERS.items())
+
+ARM_BALANCE_SQL = f"""
+WITH {inputs.leads_cte_sql()},{_assigned_cte(_LEAD_PAIRS)},
+answered AS (SELECT * FROM assigned WHERE arm IN ('Business_Sales', 'Online', 'Control')),
+answers AS ({_QUESTIONS_SQL}),
+cells AS (
+  SELECT r.question, r.n * c.n / t.n AS expected,
+    (SELECT count(*) FROM answers a WHERE a.question = r.question AND a.arm = r.arm AND a.answer = c.answer) AS observed
+  FROM (SELECT question, arm, count(*) AS n FROM answers GROUP BY ALL) r
+  JOIN (SELECT question, answer, count(*) AS n FROM answers GROUP BY ALL) c USING (question)
+  JOIN (SELECT question, count(*) AS n FROM answers GROUP BY ALL) t USING (question)),
+sizes AS (SELECT question, count(*) AS leads, ((count(DISTINCT arm) - 1) * (count(DISTINCT answer) - 1))::INT AS df FROM answers GROUP BY question)
+SELECT q.question, coalesce(any_value(leads), 0) AS leads,
+  CASE WHEN any_value(df) > 0 THEN sum((observed - expected) ** 2 / expected) ELSE 0.0 END AS chi_square, coalesce(any_value(df), 0) AS df
+FROM (SELECT unnest({list(ALLOWED_ANSWERS)}) AS question) q LEFT JOIN sizes USING (question) LEFT JOIN cells USING (question)
+GROUP BY q.question"""
 
 ARM_UPLIFT_SQL = _arm_status_sql("""
 SELECT arm, n, k, p,

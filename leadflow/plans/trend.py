@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from leadflow.functions.keys import email_key
+from leadflow.functions.numeric import percent
 from leadflow.operators import crma, crmb, history
 from leadflow.plans import inputs
 from leadflow.plans.inputs import DEFAULT_RUN_DATE
@@ -60,6 +61,38 @@ def arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.unionByName(b)
 
 
+def lead_cohorts(spark: SparkSession, data_dir: str, as_of=inputs.DEFAULT_AS_OF) -> DataFrame:
+    """Leads of each arrival month that have subscribed after 0, 1, 2 and more months.
+
+    A lead arrives when its agency's CRM first delivers it, and converts with its first
+    business subscription from that day on.  Every age up to ``as_of`` has a row, also
+    without a new conversion, so ``converted`` never falls with age.
+    """
+    today = F.to_date(F.lit(str(as_of)))
+
+    def month(day: F.Column) -> F.Column:
+        return 12 * F.year(day) + F.month(day)
+
+    first = arrivals(spark, data_dir).groupBy("agency", "email").agg(F.to_date(F.min("fetched_at")).alias("arrived"))
+    leads = (inputs.consolidated_leads(spark, data_dir).select("agency", "email").join(first, ["agency", "email"])
+             .where(F.col("arrived") <= today))
+    bought = (inputs.account_history(spark, data_dir).where((F.col("flag") == "Business") & (F.col("subscription_date") <= today))
+              .select("email", "subscription_date").distinct())
+    later = F.when(F.col("subscription_date") >= F.col("arrived"), F.col("subscription_date"))
+    converted = (leads.join(bought, "email", "left").groupBy("agency", "email", "arrived").agg(F.min(later).alias("converted"))
+                 .withColumn("age", (month(F.col("converted")) - month(F.col("arrived"))).cast("int")))
+    counts = converted.groupBy("agency", month(F.col("arrived")).alias("month"), "age").agg(
+        F.count("*").alias("n"), F.min(F.date_format("arrived", "yyyy-MM")).alias("cohort"))
+    # From here on there is one row for each cohort and age.
+    cohorts = counts.groupBy("agency", "cohort", "month").agg(F.sum("n").alias("leads"))
+    grid = cohorts.withColumn("age", F.explode(F.sequence(F.lit(0), (month(today) - F.col("month")).cast("int"))))
+    so_far = Window.partitionBy("agency", "cohort").orderBy("age")
+    total = F.coalesce(F.sum("n").over(so_far), F.lit(0))
+    return (grid.join(counts.select("agency", "cohort", "age", "n"), ["agency", "cohort", "age"], "left")
+            .withColumn("converted", total)
+            .select("agency", "cohort", "age", "leads", "converted", percent(F.col("converted"), F.col("leads")).alias("rate")))
+
+
 def distinct_leads_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct lead emails per agency and arrival month.
 
@@ -139,3 +172,20 @@ seen AS (
   UNION ALL SELECT 'accounts', NULL FROM (SELECT 1 FROM accounts LIMIT 1))
 SELECT e.source, e.list_id::INTEGER AS list_id FROM expected e
 WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.source = e.source AND s.list_id IS NOT DISTINCT FROM e.list_id)"""
+
+LEAD_COHORTS_SQL = f"""
+WITH {inputs.ACCOUNTS_CTE_SQL},{inputs.leads_cte_sql()},
+arrivals AS (
+  SELECT 'agency_a' AS agency, lower(trim(email)) AS email, min(fetched_at)::DATE AS arrived FROM crma_contacts
+  WHERE list_id IN (1, 2, 3, 4) GROUP BY ALL
+  UNION ALL SELECT 'agency_b', lower(trim(email)), min(fetched_at)::DATE FROM crmb_contacts GROUP BY ALL),
+leads AS (
+  SELECT agency, email, arrived, (SELECT min(subscription_date) FROM account_history h WHERE h.email = l.email
+    AND flag = 'Business' AND subscription_date BETWEEN arrived AND DATE '{inputs.DEFAULT_AS_OF}') AS converted
+  FROM consolidated_leads l JOIN arrivals USING (agency, email) WHERE arrived <= DATE '{inputs.DEFAULT_AS_OF}'),
+ages AS (SELECT unnest(range(0, 60))::INT AS age)
+SELECT agency, strftime(arrived, '%Y-%m') AS cohort, age, count(*) AS leads,
+  count(*) FILTER (WHERE datediff('month', arrived, converted) <= age) AS converted,
+  round_even(100.0 * count(*) FILTER (WHERE datediff('month', arrived, converted) <= age) / count(*), 2) AS rate
+FROM leads JOIN ages ON age <= datediff('month', arrived, DATE '{inputs.DEFAULT_AS_OF}')
+GROUP BY ALL"""

@@ -48,6 +48,13 @@ DELIVERY_LOG = _struct(
 
 PRIOR_ARMS = _struct(("email", S), ("agency", S), ("arm", S), ("assigned_at", TS))
 
+API_PAGES = _struct(
+    ("page_id", L), ("run_id", L), ("source", S), ("list_id", I), ("page_offset", L),
+    ("status_code", I), ("body", S), ("fetched_at", TS))
+
+DETAIL_REPLIES = _struct(
+    ("detail_id", L), ("run_id", L), ("contact_id", S), ("status_code", I), ("body", S), ("fetched_at", TS))
+
 SOURCES: dict[str, T.StructType] = {
     "crma_fields": CRMA_FIELDS,
     "crma_contacts": CRMA_CONTACTS,
@@ -59,6 +66,8 @@ SOURCES: dict[str, T.StructType] = {
     "attendees": ATTENDEES,
     "delivery_log": DELIVERY_LOG,
     "prior_arms": PRIOR_ARMS,
+    "api_pages": API_PAGES,
+    "detail_replies": DETAIL_REPLIES,
 }
 
 # Conformed lead table: the shared column set of both CRMs, in output order.
