@@ -17,7 +17,8 @@ def clip(c: Column, lo, hi) -> Column:
 
 
 def rescale(c: Column, src: tuple[float, float], dst: tuple[float, float]) -> Column:
-    """Linear map of a clamped value from the ``src`` range onto ``dst``."""
+    """Linear map of a clamped value from the ``src`` range onto ``dst``; null stays null."""
     (s0, s1), (d0, d1) = src, dst
     clamped = F.least(F.greatest(c.cast("double"), F.lit(float(s0))), F.lit(float(s1)))
-    return (clamped - F.lit(float(s0))) * F.lit((d1 - d0) / (s1 - s0)) + F.lit(float(d0))
+    mapped = (clamped - F.lit(float(s0))) * F.lit((d1 - d0) / (s1 - s0)) + F.lit(float(d0))
+    return F.when(c.isNotNull(), mapped)

@@ -54,22 +54,28 @@ def channel_backfill(spark, data_dir, classified: DataFrame) -> DataFrame:
 
 
 def crma_field_updates(spark, data_dir, classified: DataFrame) -> DataFrame:
-    """``status_updates`` and ``channel_backfill`` together, for a run writing both.
+    """``status_updates`` and ``channel_backfill`` together, for a run writing both."""
+    return both_field_updates(
+        classified, read_source(spark, data_dir, "channel_state"),
+        crma.remote_id_map(read_source(spark, data_dir, "crma_contacts"),
+                           read_source(spark, data_dir, "crma_field_values")),
+        crma.field_catalog(read_source(spark, data_dir, "crma_fields")))
+
+
+def both_field_updates(classified: DataFrame, channel_state: DataFrame, id_map: DataFrame,
+                       catalog: DataFrame) -> DataFrame:
+    """The status and channel updates of CRM A leads.
 
     The channel export is aggregated once into keys flagged as unset, and
     both fields of a lead join the contact-id map in one join.
     """
-    keys = outbox.channel_key_flags(read_source(spark, data_dir, "channel_state"))
-    leads = _crma_population(classified).join(keys, "email", "inner")
+    leads = _crma_population(classified).join(outbox.channel_key_flags(channel_state), "email", "inner")
     per_field = F.array_compact(F.array(
         F.struct(F.lit(crma.STATUS_TAG).alias("tag"), F.col("status").alias("value")),
         F.when(F.col("unset"), F.struct(F.lit(crma.CHANNEL_TAG).alias("tag"),
                                         outbox.channel_for_arm().alias("value")))))
     return outbox.tagged_field_updates(
-        leads.select("email", F.explode(per_field).alias("u")).select("email", "u.tag", "u.value"),
-        crma.remote_id_map(read_source(spark, data_dir, "crma_contacts"),
-                           read_source(spark, data_dir, "crma_field_values")),
-        crma.field_catalog(read_source(spark, data_dir, "crma_fields")))
+        leads.select("email", F.explode(per_field).alias("u")).select("email", "u.tag", "u.value"), id_map, catalog)
 
 
 def crma_status_updates(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,

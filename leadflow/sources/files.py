@@ -75,8 +75,15 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.schema(schema).options(**CSV, multiLine=True).csv(path)
 
 
-def read_json(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
-    return spark.read.schema(schema).option("multiLine", multi_line).json(path)
+def read_keyed_json(spark: SparkSession, path: str, value: str) -> DataFrame:
+    """(key, value) of saved JSON objects whose keys are data; ``value`` is the values' type."""
+    objects = F.from_json("value", f"map<string, {value}>")
+    return spark.read.text(path).select(F.explode(objects).alias("key", "value"))
+
+
+def write_keyed_json(df: DataFrame, path: str, key: str, value: str) -> None:
+    """Save each row as a JSON object that maps its ``key`` to its ``value``, one to a line."""
+    df.select(F.to_json(F.create_map(key, value))).write.mode("overwrite").text(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -87,15 +94,10 @@ def write_json(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").json(path)
 
 
-def read_staged(spark: SparkSession, paths_by_source: dict[str, str], schema: StructType,
-                fmt: str = "parquet") -> DataFrame:
-    """Staged tables of several agencies in one frame, tagged with their origin."""
-    frames = []
-    for source, path in paths_by_source.items():
-        reader = spark.read.schema(schema)
-        df = reader.parquet(path) if fmt == "parquet" else reader.option("header", True).csv(path)
-        frames.append(df.withColumn("agency", F.lit(source)))
-    out = frames[0]
-    for other in frames[1:]:
-        out = out.unionByName(other, allowMissingColumns=True)
-    return out
+def read_staged(spark: SparkSession, path: str, schema: StructType, origin: StructType) -> DataFrame:
+    """All staged tables below ``path`` in one scan.
+
+    ``origin`` names the folders (``agency=.../run_date=...``) that say where a row comes
+    from; the tables themselves hold only ``schema``.
+    """
+    return spark.read.schema(StructType([*schema.fields, *origin.fields])).parquet(path)

@@ -11,9 +11,10 @@ from leadflow.operators import crma, crmb, delivery, engagement, experiment, fun
 from leadflow.operators.leads import consolidate
 from leadflow.plans import inputs
 from leadflow.plans.inputs import DEFAULT_AS_OF
-from leadflow.plans.outbox import WELCOME_DURATION, WELCOME_PROMO, without_blocked_arms
+from leadflow.plans.outbox import WELCOME_DURATION, WELCOME_PROMO, attribute_batches, without_blocked_arms
 from leadflow.plans.publish import read_table, write_table
-from leadflow.plans.requests import promote_once, promotion_record
+from leadflow.plans.requests import (CRM_A_FIELD, CRM_B_ATTRIBUTES, field_requests, promote_once, promotion_record,
+                                     write_batches, write_outbox)
 from leadflow.session import output_dir
 from leadflow.sources.tables import read_source, read_source_or_empty
 from leadflow.sources import files
@@ -22,21 +23,23 @@ from leadflow.streaming.common import (keyed_first_seen, new_keys, run_available
 
 ARRIVAL = T.StructType([
     T.StructField("email", T.StringType()), T.StructField("agency", T.StringType()),
-    T.StructField("list_id", T.IntegerType()), T.StructField("first_seen_at", T.TimestampType())])
+    T.StructField("list_id", T.IntegerType()), T.StructField("first_seen_at", T.TimestampType()),
+    T.StructField("vat", T.StringType())])
 ARRIVAL_WRITTEN = T.StructType(ARRIVAL.fields + [T.StructField("batch_id", T.LongType())])
 
 
 def lead_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both CRMs' usable lead rows as one stream of (source, agency, email, list, seq, time)."""
+    """Both CRMs' usable lead rows as one stream of (source, agency, email, list, seq, time, VAT number)."""
     a = (table_stream(spark, data_dir, "crma_contacts")
          .where(F.col("list_id").isin([lid for lid, _ in crma.LIST_FORMS]))
          .where(~is_blank("email") & ~in_domains(email_key("email"), STAFF_DOMAINS_A))
          .select(F.lit(0).alias("source_rank"), F.lit(crma.AGENCY).alias("agency"),
-                 email_key("email").alias("email"), "list_id", "seq", "fetched_at"))
+                 email_key("email").alias("email"), "list_id", "seq", "fetched_at", F.lit(None).cast("string").alias("vat")))
     b = (table_stream(spark, data_dir, "crmb_contacts")
          .where(~is_blank("email") & ~in_domains(email_key("email"), STAFF_DOMAINS_B))
          .select(F.lit(1).alias("source_rank"), F.lit(crmb.AGENCY).alias("agency"),
-                 email_key("email").alias("email"), "list_id", "seq", "fetched_at"))
+                 email_key("email").alias("email"), "list_id", "seq", "fetched_at",
+                 F.try_element_at("attributes", F.lit(crmb.ATTRIBUTE_KEYS["vat"])).alias("vat")))
     return a.unionByName(b)
 
 
@@ -52,18 +55,18 @@ def stream_new_leads(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     root = output_dir(spark, "stream_new_leads", data_dir, out_dir)
     emitted = f"{root}/emitted"
-    first_row = F.min_by(F.struct("agency", "list_id", "fetched_at"),
+    first_row = F.min_by(F.struct("agency", "list_id", "fetched_at", "vat"),
                          F.struct("fetched_at", "source_rank", "seq")).alias("r")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = new_keys(batch).select("email", "r.agency", "r.list_id",
-                                       F.col("r.fetched_at").alias("first_seen_at"))
+                                       F.col("r.fetched_at").alias("first_seen_at"), "r.vat")
         write_batch(fresh, emitted, batch_id)
         written = files.read_partition(spark, emitted, ARRIVAL_WRITTEN, batch_id=batch_id)
         day = written.agg(F.max(F.to_date("first_seen_at"))).first()[0]
         if day is not None:
             leads = without_blocked_arms(spark, data_dir, written)
-            promote_once(spark, outbox.promotion_rows(leads, WELCOME_PROMO, WELCOME_DURATION, vat=F.lit("")),
+            promote_once(spark, outbox.promotion_rows(leads, WELCOME_PROMO, WELCOME_DURATION),
                          root, day, promotion_record(spark, data_dir, out_dir), "stream_new_leads")
 
     run_available(keyed_first_seen(lead_arrivals(spark, data_dir), ["email"], first_row), handle,
@@ -222,13 +225,17 @@ def stream_funnel(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                                    for c in ("agency", "arm", "status")],
                         F.lit(False).alias("present")))
         write_batch(status.unionByName(gone), log, batch_id)
-        # Write-back for the touched leads: CRM A status fields and CRM B attributes.
+        # Requests for the touched leads: CRM A status fields and CRM B attributes.
         touched = (spark.read.schema(STATUS_ROW).parquet(f"{log}/batch_id={batch_id}")
                    .where(F.col("present") & (F.col("status") != funnel.UNCLASSIFIED)))
-        write_batch(touched.where(F.col("agency") == crma.AGENCY)
-                    .select("email", F.col("status").alias("value")), f"{root}/outbox/crm_a_status", batch_id)
-        write_batch(outbox.attribute_rows(touched.where(F.col("agency") == crmb.AGENCY)),
-                    f"{root}/outbox/crm_b_attributes", batch_id)
+        contacts = state.select(F.col("email_key").alias("email"), "a_w.contact_id").where("contact_id is not null")
+        status_rows = (touched.where(F.col("agency") == crma.AGENCY)
+                       .select("email", F.lit(crma.STATUS_TAG).alias("tag"), F.col("status").alias("value")))
+        requests = f"{root}/requests/batch_id={batch_id}"
+        write_outbox(field_requests(outbox.tagged_field_updates(status_rows, contacts, crma.field_catalog(fields))),
+                     requests, CRM_A_FIELD, as_of)
+        batches = attribute_batches(touched)
+        write_batches(batches, outbox.attribute_batch_bodies(batches), requests, CRM_B_ATTRIBUTES, as_of)
 
     query = (lead_state_stream(spark, data_dir).writeStream.outputMode("update")
              .foreachBatch(handle).option("checkpointLocation", f"{root}/_lead_state_checkpoint")
