@@ -8,8 +8,8 @@ are compared on full sets.
 * Equal sets are one document here.
 * A document is left out once more than 20 % of its shingles are in no other
   document; part of the shingles is enough to see that of most documents.
-* Documents with the same smallest shingle form the first groups.  These are opened
-  at once, and the documents that turn out to be linked form the groups of the matrix.
+* Documents with the same smallest or the same largest shingle hash form the first groups.
+  These are opened at once, and documents that turn out to be linked form the groups of the matrix.
 * The matrix then finds every link between these groups.  A document looks for groups
   by its rarest shingles only, as one of them must lie in a group that qualifies.
 
@@ -88,7 +88,8 @@ def compare_group(group: pa.Table) -> pa.Table:
             links.append((row, other[0]))
             label[label == label[other[0]]] = label[row]
 
-    connect(0)
+    often = np.add.reduceat(often[token], first[:-1]) / counts
+    connect(int(often.argmax()))
     # Of two members in different components, one at least is not in the largest.
     for row in np.flatnonzero(label != np.bincount(label).argmax()):
         connect(row)
@@ -96,52 +97,87 @@ def compare_group(group: pa.Table) -> pa.Table:
     return pa.table({"a": a, "b": b})
 
 
-def links_within_groups(sets: DataFrame) -> DataFrame:
-    """Links between documents (id, n, shingles) with the same smallest shingle.
+def typical_member(group: pa.Table) -> pa.Table:
+    """The member whose shingles are the most frequent in the group, which most near copies are similar to."""
+    lists = group["shingles"].combine_chunks()
+    _, token, often = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    counts = lists.value_lengths().to_numpy()
+    mean = np.add.reduceat(often[token], np.cumsum(counts) - counts) / counts
+    return group.select(["home", "id"]).slice(int(mean.argmax()), 1)
+
 
-    Large groups are divided; each part also holds the group's smallest id, which
+def first_groups(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links inside the first groups of documents (id, n, shingles), and the centres (id) of the large groups.
+
+    Large groups are divided by hash.  Each part also holds the group's centre, which
     connects near copies in different parts.
     """
-    keyed = sets.select("id", "n", F.array_min("shingles").alias("home"))
-    groups = keyed.groupBy("home").agg(F.count("*").alias("members"), F.min("id").alias("hub"), F.sum("n").alias("total"))
-    parts = F.ceil(F.col("total") / PART_SHINGLES).cast("int")
-    place = F.when(F.col("id") == F.col("hub"), F.sequence(F.lit(0), parts - 1)).otherwise(F.array(F.pmod(F.hash("id"), parts)))
-    placed = keyed.join(groups.where("members > 1"), "home").select("home", "id", F.explode(place).alias("part"))
-    return placed.join(sets.select("id", "shingles"), "id").groupBy("home", "part").applyInArrow(compare_group, "a long, b long")
+    homes = F.explode(F.array_distinct(F.array(F.array_min("shingles"), F.array_max("shingles")))).alias("home")
+    keyed = sets.select("id", "n", homes)
+    parts = F.ceil(F.sum("n") / PART_SHINGLES).cast("int").alias("parts")
+    groups = keyed.groupBy("home").agg(F.count("*").alias("members"), parts).where("members > 1")
+    placed = cut(keyed.join(groups, "home").select("home", "id", "parts", F.pmod(F.hash("id"), "parts").alias("part")))
+    shingles = sets.select("id", "shingles")
+    centres = cut(placed.where("parts > 1 and part = 0").select("home", "id").join(shingles, "id")
+                  .groupBy("home").applyInArrow(typical_member, "home long, id long"))
+    everywhere = centres.join(groups, "home").select(
+        "home", "id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    links = (placed.select("home", "id", "part").union(everywhere).distinct().join(shingles, "id")
+             .groupBy("home", "part").applyInArrow(compare_group, "a long, b long"))
+    return links, centres.select("id").distinct()
+
+
+def with_partners(sets: DataFrame) -> DataFrame:
+    """The documents (id, n, label, shingles) that can have a partner with another label.
+
+    At least 80 % of their shingles must be held under other labels too.  ``shared`` counts these.
+    """
+    tokens = sets.select("id", "n", "label", F.explode("shingles").alias("shingle"))
+    held = stored(tokens.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+                  .where("low < high").select("shingle"))
+    shared = tokens.join(held, "shingle").groupBy("id", "n").agg(F.count("*").alias("shared"))
+    found = stored(shared.where(100 * F.col("shared") >= SIMILAR_PERCENT * F.col("n")).select("id", "shared"))
+    return sets.select("id", "n", "label", "shingles").join(found, "id")
 
 
-def with_partners(tokens: DataFrame) -> DataFrame:
-    """Rows (id, n, label, shingle) that other groups hold too, of documents that can have a partner there.
+def links_between_groups(sets: DataFrame, labels: DataFrame, centres: DataFrame) -> DataFrame:
+    """Links that connect all similar documents (id, n, shingles) in different groups (id, component).
 
-    ``groups`` counts the groups that hold the shingle, and ``shared`` the document's shingles with more than one.
+    The smaller document of a pair looks for the larger one.  Two similar sets share so
+    much of the smaller one that this leaves few documents and few groups.
     """
-    held = (tokens.select("shingle", "label").distinct().groupBy("shingle").agg(F.count("*").alias("groups")).where("groups > 1"))
-    open_tokens = tokens.select("id", "n", "label", "shingle").join(held, "shingle")
-    shared = open_tokens.groupBy("id").agg(F.count("*").alias("shared"))
-    return cut(open_tokens.join(shared, "id").where(100 * F.col("shared") >= SIMILAR_PERCENT * F.col("n")))
-
-
-def links_between_groups(sets: DataFrame, labels: DataFrame) -> DataFrame:
-    """All links between documents (id, n, shingles) in different groups (id, component)."""
     grouped = sets.join(labels, "id", "left").select("id", "n", F.coalesce("component", "id").alias("label"), "shingles")
-    tokens = with_partners(with_partners(grouped.select("id", "n", "label", F.explode("shingles").alias("shingle"))))
-    matrix = tokens.select(F.col("label").alias("group"), "shingle").distinct()
-
-    # A group that qualifies misses at most 20 % of the set, so it holds one of any larger part.
-    # Shingles that only the own group has come first and need no search.
-    rank = F.row_number().over(Window.partitionBy("id").orderBy("groups", "shingle"))
-    missing = F.floor(OTHER_PERCENT * F.col("n") / 100)
-    rarest = cut(tokens.withColumn("rank", rank).where(F.col("rank") <= missing + 1 - (F.col("n") - F.col("shared")))
-                 .select("id", "n", "label", "shingle"))
-    sought = rarest.join(matrix, "shingle").where("group != label").select("id", "group").distinct()
+    left = stored(with_partners(with_partners(grouped)))
+    tokens = left.select("id", "n", "label", F.explode("shingles").alias("shingle"))
+    matrix = cut(tokens.groupBy("shingle", F.col("label").alias("group")).agg(F.count("*").alias("holders")))
+
+    # Sets of n and m >= n shingles share (n + m) * 80 / 180 at least.  All are sorted alike, rare shingles
+    # first, so the first one that two similar sets share has at least so many after it in both.
+    missing = F.floor(F.col("n") * OTHER_PERCENT / (100 + SIMILAR_PERCENT))
+    common = matrix.groupBy("shingle").agg(F.sum("holders").alias("holders"))
+    before = F.row_number().over(Window.partitionBy("id").orderBy("holders", "shingle")) - 1
+    first = cut(tokens.join(common, "shingle").withColumn("before", before)
+                .where(100 * F.col("before") <= OTHER_PERCENT * F.col("n")).drop("holders"))
+    seekers = left.where(F.col("n") - F.col("shared") <= missing).select("id")
+    rarest = first.where(F.col("before") <= missing).join(seekers, "id", "left_semi")
+    reach = 100 * F.col("n") - (100 + SIMILAR_PERCENT) * F.col("before")
+    groups = first.groupBy("shingle", F.col("label").alias("group")).agg(F.max(reach).alias("reach"), F.min("n").alias("least"))
+    sought = (rarest.join(groups, "shingle").where("group != label").where(F.col("reach") >= SIMILAR_PERCENT * F.col("n"))
+              .where(reach >= SIMILAR_PERCENT * F.greatest("least", "n")).select("id", "group").distinct())
     held = (sought.join(tokens.select("id", "n", "shingle"), "id").join(matrix, ["group", "shingle"])
             .groupBy("id", "n", "group").agg(F.count("*").alias("held")))
-    opened = held.where(100 * F.col("held") >= SIMILAR_PERCENT * F.col("n")).select("id", "group")
-
+    opened = cut(held.where(F.col("n") - F.col("held") <= missing).select("id", "group"))
+
+    # A group's centre comes first: where it is similar, the other members need not be looked at.
+    centre = (matrix.select("group").distinct()
+              .join(centres.join(labels, "id").groupBy(F.col("component").alias("group")).agg(F.min("id").alias("b")), "group", "left")
+              .select("group", F.coalesce("b", "group").alias("b")))
+    close = cut(confirm(opened.join(centre, "group").select(F.col("id").alias("a"), "b"), sets))
+    joined = close.join(centre, "b").select(F.col("a").alias("id"), "group")
     members = tokens.select(F.col("label").alias("group"), "shingle", F.col("id").alias("b"), F.col("n").alias("m"))
-    pairs = (opened.join(rarest, "id").join(members, ["group", "shingle"]).where(similar_size("n", "m"))
-             .select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct())
-    return confirm(pairs, sets)
+    pairs = (opened.join(joined, ["id", "group"], "left_anti").join(rarest.select("id", "n", "shingle"), "id").join(members, ["group", "shingle"])
+             .where("m >= n").where(similar_size("n", "m")).select(F.col("id").alias("a"), "b").distinct())
+    return close.union(confirm(pairs, left))
 
 
 def join_similar(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
@@ -159,8 +195,9 @@ def join_similar(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
     texts = docs.select("doc_id", "text").join(wanted.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
     sets = stored(full_sets(texts, size).select(F.col("doc_id").alias("id"), F.size("shingles").cast("long").alias("n"), "shingles"))
 
-    groups = link_components(links_within_groups(sets))
-    labels = link_components(groups.toDF("a", "b").union(links_between_groups(sets, groups)))
+    links, centres = first_groups(sets)
+    groups = link_components(links)
+    labels = link_components(groups.toDF("a", "b").union(links_between_groups(sets, groups, centres)))
     classes = (reps.withColumnRenamed("id", "rep").join(labels.withColumnRenamed("id", "rep"), "rep", "left")
                .select("set_a", "set_b", F.coalesce("component", "rep").alias("component")))
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
