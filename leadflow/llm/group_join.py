@@ -140,6 +140,13 @@ def with_partners(sets: DataFrame) -> DataFrame:
     return sets.select("id", "n", "label", "shingles").join(found, "id")
 
 
+def group_unions(matrix: DataFrame) -> DataFrame:
+    """(group, union): each group's shingles of the matrix (group, shingle), in arrays of bounded size."""
+    slices = matrix.groupBy("group").agg(F.ceil(F.count("*") / PART_SHINGLES).cast("int").alias("slices"))
+    return (matrix.join(slices, "group").groupBy("group", F.pmod(F.xxhash64("shingle"), "slices").alias("slice"))
+            .agg(F.collect_list("shingle").alias("union")).drop("slice"))
+
+
 def links_between_groups(sets: DataFrame, labels: DataFrame, centres: DataFrame) -> DataFrame:
     """Links that connect all similar documents (id, n, shingles) in different groups (id, component).
 
@@ -164,8 +171,8 @@ def links_between_groups(sets: DataFrame, labels: DataFrame, centres: DataFrame)
     groups = first.groupBy("shingle", F.col("label").alias("group")).agg(F.max(reach).alias("reach"), F.min("n").alias("least"))
     sought = (rarest.join(groups, "shingle").where("group != label").where(F.col("reach") >= SIMILAR_PERCENT * F.col("n"))
               .where(reach >= SIMILAR_PERCENT * F.greatest("least", "n")).select("id", "group").distinct())
-    held = (sought.join(tokens.select("id", "n", "shingle"), "id").join(matrix, ["group", "shingle"])
-            .groupBy("id", "n", "group").agg(F.count("*").alias("held")))
+    held = (sought.join(left.select("id", "n", "shingles"), "id").join(group_unions(matrix), "group")
+            .groupBy("id", "n", "group").agg(F.sum(F.size(F.array_intersect("shingles", "union"))).alias("held")))
     opened = cut(held.where(F.col("n") - F.col("held") <= missing).select("id", "group"))
 
     # A group's centre comes first: where it is similar, the other members need not be looked at.
