@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadflow.llm import text as tx
@@ -30,11 +30,28 @@ WINDOW = 100
 CROWD = 10_000  # different runs of one anchor that are sorted together at most
 
 
+def later_copies(body: np.ndarray, anchor: np.ndarray, doc_id: np.ndarray, span: np.ndarray) -> np.ndarray:
+    """Mask of the runs whose text another of these runs holds further up."""
+    order = np.lexsort((span, doc_id, body))
+    body, anchor, doc_id, span = (x[order] for x in (body, anchor, doc_id, span))
+    new = np.ones(len(order), bool)
+    new[1:] = (body[1:] != body[:-1]) | (anchor[1:] != anchor[:-1])
+    head = np.flatnonzero(new)[np.cumsum(new) - 1]
+    found = np.zeros(len(order), bool)
+    found[order] = (doc_id != doc_id[head]) | (span != span[head])
+    return found
+
+
 def find_runs(docs: DataFrame) -> DataFrame:
-    """anchor, body, doc_id and span of every run of windows with one anchor.
+    """anchor, body, doc_id, span and copied of every run of windows with one anchor.
 
     ``body`` is the hash of the run's text.  ``span`` packs its first window's
     start, the number of further windows and the anchor's distance from the start.
+
+    Runs that repeat an earlier one of the same batch need no more comparing.  What
+    they cover comes as ``copied`` ranges, joined where they touch: ``span`` is the
+    start, ``body`` the end, and ``anchor`` a number that spreads them evenly.  So a
+    passage held by very many documents leaves only one run a batch to bring together.
     """
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,23 +60,26 @@ def find_runs(docs: DataFrame) -> DataFrame:
             anchor, at, first, last = window_runs(text, WINDOW)
             body = tx.SpanHasher(text.data)(first, last + WINDOW)
             owner = np.searchsorted(text.offsets, first, "right") - 1
-            span = (first - text.offsets[owner] << 14) | (last - first << 7) | (at - first)
+            begin = text.offsets[owner]
+            span = (first - begin << 14) | (last - first << 7) | (at - first)
+            ids = batch.column("doc_id").cast(pa.int64())
+            number = ids.fill_null(np.iinfo(np.int64).min).to_numpy(zero_copy_only=False)[owner]
+            copied = later_copies(body, anchor, number, span)
+            goes_on = np.zeros(len(copied) + 1, bool)  # whether a copied run continues the one before it
+            goes_on[1:-1] = copied[1:] & copied[:-1] & (owner[1:] == owner[:-1])
+            head, tail = copied & ~goes_on[:-1], copied & ~goes_on[1:]
+            rest = np.flatnonzero(~copied)
+            spread = tx.mix(number[head].view(np.uint64)) >> np.uint64(40)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor.view(np.int64)), pa.array(body.view(np.int64)),
-                 batch.column("doc_id").take(pa.array(owner)), pa.array(span)], ["anchor", "body", "doc_id", "span"])
-
-    return docs.select("doc_id", "text").mapInArrow(runs, "anchor long, body long, doc_id long, span long")
-
+                [pa.array(np.concatenate([anchor[rest], spread]).view(np.int64)),
+                 pa.array(np.concatenate([body[rest].view(np.int64), (last - begin)[tail] + WINDOW])),
+                 ids.take(pa.array(np.concatenate([owner[rest], owner[head]]))),
+                 pa.array(np.concatenate([span[rest], (first - begin)[head]])),
+                 pa.array(np.arange(len(rest) + head.sum()) >= len(rest))],
+                ["anchor", "body", "doc_id", "span", "copied"])
 
-def find_anchors(docs: DataFrame) -> DataFrame:
-    """The anchor of every run, as in ``find_runs``."""
-
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in tx.slices(batches, "text"):
-            found = window_runs(tx.flat_bytes(batch.column("text")), WINDOW)[0]
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["anchor"])
-
-    return docs.select("text").mapInArrow(anchors, "anchor long")
+    return docs.select("doc_id", "text").mapInArrow(
+        runs, "anchor long, body long, doc_id long, span long, copied boolean")
 
 
 def with_texts(runs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -184,15 +204,21 @@ def compare_crowds(runs: DataFrame) -> DataFrame:
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """Byte ranges (doc_id, start, end) to remove; they may overlap."""
-    shared = find_anchors(docs).groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    runs = stored(find_runs(docs).join(shared, "anchor"))
+    """Byte ranges (doc_id, start, end) to remove; they may overlap.
+
+    ``docs`` should come from a stored table: a batch that is read again after a
+    lost executor has to hold the same rows.
+    """
+    same_anchor = F.count("*").over(Window.partitionBy("anchor"))
+    found = stored(find_runs(docs).withColumn("n", same_anchor).where("copied or n > 1").drop("n"))
+    runs = found.where("not copied")
     place = F.struct("doc_id", "span")
     bodies = runs.groupBy("anchor", "body").agg(F.min(place).alias("place"), F.count("*").alias("n"))
     first = F.shiftright("span", 14)
-    copies = (runs.join(bodies.where("n > 1").select("anchor", "body", "place"), ["anchor", "body"])
-              .where(place != F.col("place"))
-              .select("doc_id", first.alias("start"), (first + F.shiftright("span", 7).bitwiseAND(127) + WINDOW).alias("end")))
+    later = (runs.join(bodies.where("n > 1").select("anchor", "body", "place"), ["anchor", "body"])
+             .where(place != F.col("place"))
+             .select("doc_id", first.alias("start"), (first + F.shiftright("span", 7).bitwiseAND(127) + WINDOW).alias("end")))
+    copies = found.where("copied").select("doc_id", F.col("span").alias("start"), F.col("body").alias("end")).union(later)
 
     several = bodies.groupBy("anchor").agg(F.count("*").alias("runs")).where("runs > 1")
     different = bodies.join(several, "anchor").select("anchor", "place.doc_id", "place.span", "runs")
