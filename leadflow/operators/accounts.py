@@ -9,6 +9,8 @@ giant sorted partition.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from leadflow.functions.dates import is_unset_date_text, parse_account_date
@@ -68,6 +70,19 @@ def latest_per_customer(accounts: DataFrame) -> DataFrame:
             .select("customer_id", *[F.col(f"r.{c}").alias(c) for c in cols]))
 
 
+def latest_candidates(raw: DataFrame) -> DataFrame:
+    """Distinct raw records that may still turn out to be their customer's latest.
+
+    Those are all that share the customer's top subscription date: another copy of a
+    record can still lower its ``seq``, which decides between them.
+    """
+    day = F.coalesce(parse_account_date("subscription_date"), F.lit(dt.date.max))
+    records = distinct_records(raw).withColumn("_day", day)
+    top = records.groupBy(F.col("customer_id").alias("_customer")).agg(F.max("_day").alias("_top"))
+    return (records.join(top, F.col("customer_id").eqNullSafe(F.col("_customer")) & (F.col("_day") == F.col("_top")))
+            .select(*raw.columns))
+
+
 def business_only(accounts: DataFrame) -> DataFrame:
     """Accounts of businesses: company not exactly 'none' and flag not exactly
     'Employee'; null company or flag is kept (null-safe comparisons)."""

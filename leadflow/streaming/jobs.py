@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
+from leadflow import schemas
 from leadflow.functions.arms import DEFAULT_SEED
 from leadflow.functions.keys import STAFF_DOMAINS_A, STAFF_DOMAINS_B, email_key, in_domains, is_blank
-from leadflow.operators import crma, crmb, delivery, engagement, experiment, funnel, outbox
+from leadflow.operators import accounts, crma, crmb, delivery, engagement, experiment, funnel, outbox
 from leadflow.operators.leads import consolidate
 from leadflow.plans import inputs
+from leadflow.plans.accounts import LATEST_ACCOUNTS_SQL
 from leadflow.plans.inputs import DEFAULT_AS_OF
 from leadflow.plans.outbox import WELCOME_DURATION, WELCOME_PROMO, attribute_batches, without_blocked_arms
 from leadflow.plans.publish import read_table, write_table
@@ -18,6 +20,7 @@ from leadflow.plans.requests import (CRM_A_FIELD, CRM_B_ATTRIBUTES, field_reques
 from leadflow.session import output_dir
 from leadflow.sources.tables import read_source, read_source_or_empty
 from leadflow.sources import files
+from leadflow.streaming.compacted import MERGE_EVERY, CompactedTable
 from leadflow.streaming.common import (keyed_first_seen, new_keys, run_available, table_stream,
                                        write_batch)
 
@@ -133,11 +136,10 @@ def stream_delivery_report(spark: SparkSession, data_dir: str, out_dir: str | No
 
     A streaming aggregation keeps each request's final attempt (greatest
     attempt number, whatever the arrival order) and attempt count in the
-    state store; every micro-batch appends the requests it changed, and the
-    report reads the latest row of each request.
+    state store; every micro-batch adds the requests it changed to a compacted
+    table, and the report reads the latest row of each request.
     """
     root = output_dir(spark, "stream_delivery_report", data_dir, out_dir)
-    table = f"{root}/requests"
     log = table_stream(spark, data_dir, "delivery_log")
     last = F.struct("attempt", "status_code", "attempted_at", "target", "email")
     finals = (log.groupBy("request_id")
@@ -147,19 +149,20 @@ def stream_delivery_report(spark: SparkSession, data_dir: str, out_dir: str | No
                       F.col("f.status_code").alias("status_code"),
                       F.col("f.attempted_at").alias("last_attempted_at"), "attempts"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table, batch_id)
+    table = CompactedTable(spark, f"{root}/requests", in_batches(finals.schema),
+                           lambda rows: latest_per_key(rows, "request_id"))
+    run_available(finals, table.add, f"{root}/_checkpoint", output_mode="update")
+    return delivery.report(latest_per_key(table.rows(), "request_id"))
 
-    query = (finals.writeStream.outputMode("update").foreachBatch(handle)
-             .option("checkpointLocation", f"{root}/_checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return delivery.report(latest_per_key(spark.read.parquet(table), "request_id"))
+
+def in_batches(schema: T.StructType) -> T.StructType:
+    """``schema`` with the batch in which a row arrived."""
+    return T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
 
 
 def latest_per_key(df: DataFrame, key: str) -> DataFrame:
     """The row of each key written by the latest batch."""
-    cols = [c for c in df.columns if c not in (key, "batch_id")]
+    cols = [c for c in df.columns if c != key]
     return (df.groupBy(key).agg(F.max_by(F.struct(*cols), "batch_id").alias("r"))
             .select(key, *[F.col(f"r.{c}").alias(c) for c in cols]))
 
@@ -190,7 +193,8 @@ def leads_from_state(state: DataFrame, values: DataFrame, fields: DataFrame) ->
     return consolidate(a_leads, b_leads)[0]
 
 
-STATUS_ROW = "email string, agency string, arm string, status string, present boolean"
+STATUS_ROW = T.StructType([*[T.StructField(c, T.StringType()) for c in ("email", "agency", "arm", "status")],
+                           T.StructField("present", T.BooleanType())])
 
 
 def stream_funnel(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
@@ -201,14 +205,15 @@ def stream_funnel(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     ``lead_state_stream``).  Each micro-batch writes the state rows it
     changed under its batch id and reads them back, so everything after the
     stateful step starts from files; it then consolidates and classifies
-    exactly those emails and appends them to the status log (an email that
+    exactly those emails and adds them to the compacted status table (an email that
     no longer yields a lead, e.g. now claimed by both agencies, gets a
     tombstone).  Trials expire and accounts change without any new contact row,
     so the returned table labels the latest row of every email anew for
     ``as_of``.  The accounts are reduced to flags per email once per run.
     """
     root = output_dir(spark, "stream_funnel", data_dir, out_dir)
-    changed, log = f"{root}/lead_state", f"{root}/status_log"
+    changed = f"{root}/lead_state"
+    statuses = CompactedTable(spark, f"{root}/statuses", in_batches(STATUS_ROW), lambda rows: latest_per_key(rows, "email"))
     write_table(funnel.account_flags(inputs.latest_accounts(spark, data_dir), as_of), f"{root}/account_flags", as_of)
     flags = read_table(spark, f"{root}/account_flags", as_of)
     values = read_source(spark, data_dir, "crma_field_values")
@@ -224,10 +229,9 @@ def stream_funnel(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                 .select("email", *[F.lit(None).cast("string").alias(c)
                                    for c in ("agency", "arm", "status")],
                         F.lit(False).alias("present")))
-        write_batch(status.unionByName(gone), log, batch_id)
         # Requests for the touched leads: CRM A status fields and CRM B attributes.
-        touched = (spark.read.schema(STATUS_ROW).parquet(f"{log}/batch_id={batch_id}")
-                   .where(F.col("present") & (F.col("status") != funnel.UNCLASSIFIED)))
+        touched = statuses.add(status.unionByName(gone), batch_id).where(
+            F.col("present") & (F.col("status") != funnel.UNCLASSIFIED))
         contacts = state.select(F.col("email_key").alias("email"), "a_w.contact_id").where("contact_id is not null")
         status_rows = (touched.where(F.col("agency") == crma.AGENCY)
                        .select("email", F.lit(crma.STATUS_TAG).alias("tag"), F.col("status").alias("value")))
@@ -241,11 +245,26 @@ def stream_funnel(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
              .foreachBatch(handle).option("checkpointLocation", f"{root}/_lead_state_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    logged = spark.read.schema(f"{STATUS_ROW}, batch_id long").parquet(log)
-    latest = latest_per_key(logged, "email").where(F.col("present")).drop("status")
+    latest = latest_per_key(statuses.rows(), "email").where(F.col("present")).drop("status")
     return funnel.with_status(latest, flags).select("email", "agency", "status")
 
 
+def stream_latest_accounts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           merge_every: int = MERGE_EVERY) -> DataFrame:
+    """Keep every customer's latest account current as exports arrive.
+
+    The raw records go to a compacted table, which a merge cuts down to those that
+    can still be a customer's latest.  The result depends neither on the order of
+    arrival nor on the batches, and rows delivered again change nothing.
+    """
+    root = output_dir(spark, "stream_latest_accounts", data_dir, out_dir)
+    table = CompactedTable(spark, f"{root}/accounts", schemas.SOURCES["accounts"], accounts.latest_candidates, merge_every)
+    run_available(table_stream(spark, data_dir, "accounts"), table.add, f"{root}/_checkpoint")
+    return accounts.latest_per_customer(accounts.conform_accounts(table.rows())).select(
+        "customer_id", "seq", "email", "company", "flag", "channel",
+        "subscription_date", "expiration_date", "renewal_date")
+
+
 # Reference SQL of the drained streams' final tables.
 _ARRIVALS_SQL = """
 arrivals AS (
@@ -289,3 +308,4 @@ def _stream_delivery_report_sql() -> str:
 
 
 STREAM_DELIVERY_REPORT_SQL = _stream_delivery_report_sql()
+STREAM_LATEST_ACCOUNTS_SQL = LATEST_ACCOUNTS_SQL
