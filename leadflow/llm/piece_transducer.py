@@ -24,7 +24,7 @@ from leadflow.llm import text as tx
 from leadflow.llm.storage import read_table
 
 BLANK = "▁"
-REMEMBERED = 600_000
+REMEMBERED = 1_200_000
 LONGEST_REMEMBERED = 64
 
 
@@ -50,17 +50,21 @@ def load_pieces(model_file: str) -> tuple[dict[str, tuple[int, float]], list[int
 
 
 class Transducer:
-    """Encoder and decoder of one vocabulary; words met before are remembered."""
+    """Encoder and decoder of one vocabulary; words met before are remembered.
 
-    def __init__(self, pieces: dict[str, tuple[int, float]], codes: list[int]):
+    ``words`` and ``joins`` are memories to go on with, such as an earlier encoder's.
+    """
+
+    def __init__(self, pieces: dict[str, tuple[int, float]], codes: list[int],
+                 words: dict[str, bytes] | None = None, joins: dict[tuple[str, str], bool] | None = None):
         self.pieces, self.codes = pieces, codes
         # Every beginning of a piece, and whether it is one itself.
         self.arcs = {piece[:k]: False for piece in pieces for k in range(1, len(piece))} | dict.fromkeys(pieces, True)
         self.texts = {number: piece for piece, (number, _) in pieces.items()}
         self.bytes = {number: byte for byte, number in enumerate(codes)}
-        self.joins: dict[tuple[str, str], bool] = {}
+        self.joins = {} if joins is None else joins
         self.split: dict[str, list[str]] = {}
-        self.words: dict[str, bytes] = {}
+        self.words = {} if words is None else words
 
     def merged(self, text: str, parts_left: int = 1) -> list[str]:
         """Pieces of a short text by repeatedly merging the best pair, leftmost first."""
@@ -75,7 +79,7 @@ class Transducer:
 
     def may_follow(self, left: str, right: str) -> bool:
         """Whether merging ``left + right`` would give just these two pieces."""
-        if len(self.joins) > 2 * REMEMBERED:
+        if len(self.joins) > REMEMBERED:
             self.joins.clear()
         self.joins[left, right] = fits = not left or self.stays_apart(left, right)
         return fits
@@ -164,7 +168,8 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     ``restored`` tells whether decoding gives the text back, which fails only for
     texts that hold the blank mark itself.  A null or empty text has no pieces.
     """
-    machine = docs.sparkSession.sparkContext.broadcast(load_pieces(model_file))
+    # A Python worker keeps a broadcast value from task to task, and with it the memories filled there.
+    machine = docs.sparkSession.sparkContext.broadcast((*load_pieces(model_file), {}, {}))
     names = ["doc_id", "n_pieces", "ids_crc32", "restored", "ids"]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

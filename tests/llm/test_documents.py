@@ -192,6 +192,17 @@ def test_repeats_equal_a_plain_scan(docs, rows):
             len(data), mask.sum(), spans, hashlib.sha256(rest).hexdigest()), doc_id
 
 
+def test_batch_borders_do_not_change_what_repeats(spark, docs):
+    """Copies are settled within a batch where both came in one, and across batches otherwise."""
+    option = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    want, before = found(repeats.removal_report(docs)), spark.conf.get(option)
+    spark.conf.set(option, 2)
+    try:
+        assert found(repeats.removal_report(docs)) == want
+    finally:
+        spark.conf.set(option, before)
+
+
 def test_crowded_anchors_give_the_same_ranges(docs, monkeypatch):
     want = {i: r.kept_sha256 for i, r in found(repeats.removal_report(docs)).items()}
     monkeypatch.setattr(repeats, "CROWD", 1)
