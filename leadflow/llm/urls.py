@@ -3,16 +3,17 @@
 Labelled outcomes of pages are counted per host.  A host's share of bad pages is
 a beta-binomial posterior whose prior comes from its registered domain, whose
 own prior comes from the suffix, and the suffix's from all pages; the strength of
-each prior is estimated from how much groups of that level differ.  A page is
-blocked when even the lower bound of its host's bad share is too high.
+each prior is estimated from how much groups of that level differ from their
+parents.  A page is blocked when even the lower bound of its host's bad share is
+too high.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.llm.storage import read_table
+from leadflow.llm.storage import cut
 
 # Rules as (verdict, host and path prefix); a rule covers its host and all subdomains.
 RULES = (
@@ -22,6 +23,13 @@ RULES = (
     ("allow", "com/fr/"),
     ("block", "com/de/"),
 )
+# Public suffixes of two labels under which anyone can register a domain.
+SUFFIXES = (
+    "ac.uk", "co.uk", "gov.uk", "org.uk", "com.au", "net.au", "org.au", "co.nz", "org.nz", "co.za", "co.in", "net.in",
+    "org.in", "ac.jp", "co.jp", "ne.jp", "or.jp", "co.kr", "or.kr", "com.cn", "net.cn", "org.cn", "com.tw", "com.hk",
+    "com.sg", "com.my", "co.id", "co.th", "com.ph", "com.vn", "com.tr", "co.il", "com.br", "net.br", "org.br", "com.ar",
+    "com.mx", "com.co", "com.pe", "com.ua", "com.pl", "co.at", "github.io", "blogspot.com",
+)
 MAX_BAD_SHARE = 0.4
 BOUND_DEVIATIONS = 1.645
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -46,66 +54,82 @@ def matching_rule(host: Column, path: Column, rules: tuple = RULES) -> tuple[Col
     return rule, verdict
 
 
-def prior_strength(groups: DataFrame, mean: float) -> float:
-    """Pseudo-observations of a beta prior, by the spread of the groups' bad shares."""
-    spread = groups.where("n > 0").agg(
-        F.sum("n").alias("n"), F.count("*").alias("groups"),
-        F.sum(F.col("n") * (F.col("bad") / F.col("n") - mean) ** 2).alias("squares")).first()
-    if not spread["n"]:
+def site_levels(host: Column, suffixes: tuple = SUFFIXES) -> tuple[Column, Column, Column]:
+    """Site name, registered domain and public suffix of a URL's host.
+
+    The name leaves out user names, ports and a final dot.  Numeric addresses are
+    their own domain and suffix, as is a name without a dot.
+    """
+    site = F.regexp_replace(F.regexp_replace(host, "^.*@", ""), r"\.?(:[0-9]*)?$", "")
+    labels = F.split(site, r"\.")
+
+    def last(n: int) -> Column:
+        return F.substring_index(site, ".", -n)
+
+    numeric = site.rlike(r"^([0-9.]+|\[.*\])$")
+    double = last(2).isin(*suffixes)
+    domain = F.when(numeric, site).when(double, last(3)).otherwise(last(2))
+    suffix = F.when(numeric, site).when(double, last(2)).otherwise(F.element_at(labels, -1))
+    return site, domain, suffix
+
+
+def prior_strength(groups: DataFrame) -> float:
+    """Pseudo-observations of the beta prior of groups (n, bad, prior).
+
+    Bad shares that stray from their prior no more than chance explains give a
+    strong prior, widely spread ones a weak one.
+    """
+    noise = F.col("prior") * (1 - F.col("prior"))
+    sums = groups.where("n > 0").agg(
+        F.sum("n").alias("n"), F.sum(noise).alias("chance"), F.sum(F.col("n") * noise).alias("noise"),
+        F.sum(F.col("n") * (F.col("bad") / F.col("n") - F.col("prior")) ** 2).alias("squares")).first()
+    if not sums["n"]:
         return 1.0
-    noise = mean * (1 - mean)
-    between = (spread["squares"] - noise * spread["groups"]) / spread["n"]
-    return min(1000.0, max(1.0, noise / max(between, 1e-6) - 1))
+    between = (sums["squares"] - sums["chance"]) / sums["n"]
+    return round(min(1000.0, max(1.0, sums["noise"] / sums["n"] / max(between, 1e-6) - 1)), 6)
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
-    """host, n, bad_share and bad_share_low from rows (host, n, bad).
+def site_reputation(outcomes: DataFrame) -> DataFrame:
+    """site, n, bad_share and bad_share_low from rows (site, domain, suffix, bad).
 
-    ``n`` labelled pages, ``bad`` of them bad; hosts without labelled pages have
-    n = 0 and take their whole estimate from the levels above.
+    ``bad`` is true, false, or null for pages without a label.  ``n`` counts the
+    labelled pages; sites without any take their estimate from the levels above.
     """
-    labels = F.split("host", r"\.")
-    hosts = (outcomes.groupBy("host").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
-             .withColumn("domain", F.concat_ws(".", F.slice(labels, -F.least(F.size(labels), F.lit(2)), 2)))
-             .withColumn("suffix", F.element_at(labels, -1)))
-    domains = hosts.groupBy("domain", "suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
-    suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
-    total = suffixes.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).first()
+    counts = F.count("bad").alias("n"), F.count_if("bad").alias("bad")
+    sums = F.sum("n").alias("n"), F.sum("bad").alias("bad")
+    sites = cut(outcomes.groupBy("site", "domain", "suffix").agg(*counts))
+    domains = sites.groupBy("domain", "suffix").agg(*sums)
+    suffixes = domains.groupBy("suffix").agg(*sums)
+    total = suffixes.agg(*sums).first()
     mean = ((total["bad"] or 0) + 0.5) / ((total["n"] or 0) + 1)
 
-    def shrunk(level: DataFrame, prior: Column) -> Column:
-        strength = prior_strength(level, mean)
-        return (F.col("bad") + strength * prior) / (F.col("n") + strength)
+    def shrunk(groups: DataFrame) -> DataFrame:
+        strength = prior_strength(groups)
+        weight = F.col("n") + strength
+        return groups.withColumns({"share": (F.col("bad") + strength * F.col("prior")) / weight, "weight": weight})
 
-    by_suffix = suffixes.select("suffix", shrunk(suffixes, F.lit(mean)).alias("prior"))
-    by_domain = domains.join(by_suffix, "suffix").select("domain", shrunk(domains, F.col("prior")).alias("prior"))
-    strength = prior_strength(hosts, mean)
-    share, weight = (F.col("bad") + strength * F.col("prior")) / (F.col("n") + strength), F.col("n") + strength
-    return (hosts.join(by_domain, "domain").select("host", "n", share.alias("bad_share"), weight.alias("weight"))
-            .select("host", "n", "bad_share", F.greatest(F.lit(0.0), F.col("bad_share") - BOUND_DEVIATIONS * F.sqrt(
-                F.col("bad_share") * (1 - F.col("bad_share")) / (F.col("weight") + 1))).alias("bad_share_low")))
+    suffixes = shrunk(suffixes.withColumn("prior", F.lit(mean))).select("suffix", F.col("share").alias("prior"))
+    domains = cut(shrunk(domains.join(suffixes, "suffix"))).select("domain", F.col("share").alias("prior"))
+    share = F.col("share")
+    low = share - BOUND_DEVIATIONS * F.sqrt(share * (1 - share) / (F.col("weight") + 1))
+    return (shrunk(sites.join(domains, "domain"))
+            .select("site", "n", share.alias("bad_share"), F.greatest(F.lit(0.0), low).alias("bad_share_low")))
 
 
-def judge_pages(pages: DataFrame, labels: DataFrame) -> DataFrame:
+def judge_pages(pages: DataFrame) -> DataFrame:
     """page_id, host, path, rule, verdict, bad_share and bad_share_low of every page.
 
-    A page's outcome is the label of the document whose number is the first
-    number in its path: bad if of low quality or toxic.  Null URLs have an empty
-    host, which is judged like any other host.
+    ``pages`` has page_id, url and bad: whether the page turned out bad, null where
+    nobody has judged it.  Null URLs have an empty host, which is judged like any
+    other host.  Repeated rows count as often as they occur.
     """
     host, path = address(F.col("url"))
-    parsed = pages.select("page_id", F.coalesce(host, F.lit("")).alias("host"), F.coalesce(path, F.lit("")).alias("path"))
-    bad = ((F.coalesce("quality", F.lit(1)) == 0) | (F.coalesce("toxic", F.lit(0)) == 1)).cast("long")
-    outcome = labels.where("doc_id is not null").groupBy("doc_id").agg(F.max(bad).alias("bad"))
-    known = (parsed.select("host", F.expr("try_cast(regexp_extract(path, '/([0-9]+)', 1) as bigint)").alias("doc_id"))
-             .where("doc_id is not null").join(outcome, "doc_id").select("host", F.lit(1).alias("n"), "bad"))
-    reputation = host_reputation(known.union(parsed.select("host", F.lit(0), F.lit(0))))
+    site, domain, suffix = site_levels(F.col("host"))
+    parsed = (pages.select("page_id", F.coalesce(host, F.lit("")).alias("host"),
+                           F.coalesce(path, F.lit("")).alias("path"), "bad")
+              .withColumns({"site": site, "domain": domain, "suffix": suffix}))
+    reputation = site_reputation(parsed.select("site", "domain", "suffix", "bad"))
     rule, listed = matching_rule(F.col("host"), F.col("path"))
     verdict = F.coalesce(listed, F.when(F.col("bad_share_low") > MAX_BAD_SHARE, "block").otherwise("allow"))
-    return (parsed.join(reputation, "host")
+    return (parsed.select("page_id", "host", "path", "site").join(reputation, "site")
             .select("page_id", "host", "path", rule.alias("rule"), verdict.alias("verdict"), "bad_share", "bad_share_low"))
-
-
-def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verdict on the URL of every page."""
-    return judge_pages(read_table(spark, data_dir, "pages"), read_table(spark, data_dir, "labels"))
