@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -22,6 +23,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from leadflow.session import ship_package
 from leadflow.sources import transport as tp
+from leadflow.sources.files import read_or_empty
 
 PAGE = T.StructType([
     T.StructField("list_id", T.IntegerType()), T.StructField("seq", T.LongType()),
@@ -150,18 +152,19 @@ ATTEMPT = T.StructType([T.StructField("request_id", T.StringType()),
                         T.StructField("attempted_at", T.TimestampType())])
 
 
-def deliver(outbox: DataFrame, spec: dict, delivered: DataFrame | None = None,
+def deliver(outbox: DataFrame, spec: dict, log_path: str,
             max_attempts: int = 5, backoff: float = 1.0, partitions: int = 8) -> DataFrame:
-    """Send outbox requests (``request_id``, ``target``, ``email``, ``body``).
+    """Send outbox requests (``request_id``, ``target``, ``email``, ``body``) now.
 
-    Requests already finished in the delivery log (204 or 404) are skipped,
-    so a restarted run repeats no delivery.  Every attempt is returned as a
-    log row; 429 and network errors are retried with bounded backoff.
+    Every attempt becomes a row of the log table at ``log_path``; the rows of this
+    call are returned as read from there, so using the result sends nothing again.
+    Requests that the log shows as finished (204 or 404) are skipped, and a request
+    listed twice is sent once.  429 and network errors are retried with bounded
+    backoff.  A task lost while it sends is run again with all of its requests.
     """
-    todo = outbox
-    if delivered is not None:
-        done = delivered.where(F.col("status_code").isin(204, 404)).select("request_id").distinct()
-        todo = outbox.join(done, "request_id", "left_anti")
+    spark = outbox.sparkSession
+    done = read_or_empty(spark, log_path, ATTEMPT).where(F.col("status_code").isin(204, 404)).select("request_id")
+    todo = outbox.join(done, "request_id", "left_anti").dropDuplicates(["request_id"])
 
     def send(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = tp.build(spec)
@@ -176,6 +179,8 @@ def deliver(outbox: DataFrame, spec: dict, delivered: DataFrame | None = None,
                                 dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
             yield pd.DataFrame(out, columns=list(ATTEMPT.fieldNames()))
 
-    ship_package(outbox.sparkSession)
-    return (todo.select("request_id", "target", "email", "body")
-            .repartition(partitions, "request_id").mapInPandas(send, ATTEMPT))
+    ship_package(spark)
+    sent = f"{log_path.rstrip('/')}/delivery={uuid.uuid4().hex}"
+    (todo.select("request_id", "target", "email", "body")
+     .repartition(partitions, "request_id").mapInPandas(send, ATTEMPT).write.parquet(sent))
+    return spark.read.schema(ATTEMPT).parquet(sent)

@@ -1,7 +1,10 @@
 """Retry policy of the request sender against a scripted transport."""
 
+import json
+
 import pytest
 
+from leadflow.sources.connectors import deliver
 from leadflow.sources.transport import FileTransport, HttpTransport, send_with_retry
 
 
@@ -53,3 +56,27 @@ def test_reads_try_again_and_never_end_a_list_on_an_error(monkeypatch):
     assert client.get_page(1, 0, 100) == [{"email": "a@x.test"}]
     with pytest.raises(ConnectionError):
         client.get_page(1, 100, 100)
+
+
+def test_deliveries_are_sent_once_and_logged(spark, tmp_path):
+    # Made-up replies: one request succeeds after a rate limit, one keeps failing.
+    codes = tmp_path / "replies" / "codes"
+    codes.mkdir(parents=True)
+    (codes / "part-0").write_text("\n".join(json.dumps({"request_id": i, "codes": c}) for i, c in (
+        ("good", [429, 204]), ("bad", [500]))))
+    outbox = spark.createDataFrame(
+        [("good", "promotion", "a@x.test", "{}"), ("good", "promotion", "a@x.test", "{}"), ("bad", "promotion", None, None)],
+        "request_id string, target string, email string, body string")
+    spec, log = {"kind": "file", "root": str(tmp_path / "replies")}, str(tmp_path / "log")
+
+    def send():
+        return deliver(outbox, spec, log, max_attempts=2, backoff=0.0, partitions=2)
+
+    first = send()
+    rows = sorted(first.collect(), key=lambda r: (r.request_id, r.attempt))
+    assert [(r.request_id, r.attempt, r.status_code) for r in rows] == [
+        ("bad", 1, 500), ("bad", 2, 500), ("good", 1, 429), ("good", 2, 204)]
+    assert set(first.collect()) == set(rows)  # times included: reading again sends nothing
+    assert {r.request_id for r in send().collect()} == {"bad"}
+    assert spark.read.parquet(log).count() == 6
+    assert deliver(outbox.limit(0), spec, log).count() == 0
