@@ -56,12 +56,18 @@ class Transducer:
     """
 
     def __init__(self, pieces: dict[str, tuple[int, float]], codes: list[int],
-                 words: dict[str, bytes] | None = None, joins: dict[tuple[str, str], bool] | None = None):
+                 words: dict[str, bytes] | None = None, joins: dict[tuple[str, str], str] | None = None):
         self.pieces, self.codes = pieces, codes
-        # Every beginning of a piece, and whether it is one itself.
-        self.arcs = {piece[:k]: False for piece in pieces for k in range(1, len(piece))} | dict.fromkeys(pieces, True)
-        self.texts = {number: piece for piece, (number, _) in pieces.items()}
-        self.bytes = {number: byte for byte, number in enumerate(codes)}
+        # Every beginning of a piece, and the longest piece (or lone character) that begins it.
+        self.arcs = {"": ""}
+        for piece in pieces:
+            for k in range(1, len(piece) + 1):
+                start = piece[:k]
+                if start not in self.arcs:
+                    self.arcs[start] = start if k == 1 or start in pieces else self.arcs[start[:-1]]
+        self.ids = {piece: number.to_bytes(4, "little") for piece, (number, _) in pieces.items()}
+        self.texts = ({number: bytes([byte]) for byte, number in enumerate(codes)}
+                      | {number: piece.encode() for piece, (number, _) in pieces.items()})
         self.joins = {} if joins is None else joins
         self.split: dict[str, list[str]] = {}
         self.words = {} if words is None else words
@@ -77,15 +83,23 @@ class Transducer:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def may_follow(self, left: str, right: str) -> bool:
-        """Whether merging ``left + right`` would give just these two pieces."""
+    def longest_after(self, left: str, piece: str) -> str:
+        """The longest arc that begins ``piece`` and may follow ``left``, or nothing."""
+        if piece not in self.pieces:  # a character spelled in bytes
+            return piece
+        found = piece
+        while left and found in self.pieces and not self.stays_apart(left, found):
+            found = self.arcs[found[:-1]]
         if len(self.joins) > REMEMBERED:
             self.joins.clear()
-        self.joins[left, right] = fits = not left or self.stays_apart(left, right)
-        return fits
+        self.joins[left, piece] = found
+        return found
 
     def stays_apart(self, left: str, right: str) -> bool:
-        """Undo the pieces' merges, latest first, looking for a better one across the border."""
+        """Whether merging ``left + right`` would give just these two pieces.
+
+        Undoes their merges, latest first, looking for a better one across the border.
+        """
         if 2 * BLANK in left + right:  # runs of blanks all have one score
             return self.merged(left + right) == [left, right]
         bar = np.inf
@@ -112,32 +126,33 @@ class Transducer:
         """Pieces of a word; a character outside the vocabulary stands for its bytes.
 
         Neighbours that fit all along make up the model's own pieces of the text
-        so far, so at most one path of finite weight leads to each position.
+        so far, so at most one path of finite weight leads to each position.  The
+        search follows long arcs first and enters no position twice.
         """
         arcs, joins, total = self.arcs, self.joins, len(word)
-        last: list[str | None] = ["", *[None] * total]
-        for start in range(total):
-            left = last[start]
-            if left is None:
-                continue
-            end = start + 1
+        path, start, closed = [""], 0, set()
+        while start < total:
             piece = word[start]
-            if not arcs.get(piece):
-                last[end] = piece
-            while (whole := arcs.get(piece)) is not None:
-                if whole and last[end] is None:
-                    fits = joins.get((left, piece))
-                    if fits or fits is None and self.may_follow(left, piece):
-                        last[end] = piece
-                if end == total:
+            for end in range(start + 2, total + 1):
+                longer = word[start:end]
+                if longer not in arcs:
+                    break
+                piece = longer
+            piece = arcs.get(piece, piece)
+            while True:
+                found = joins.get((path[-1], piece))
+                if found is None:
+                    found = self.longest_after(path[-1], piece)
+                if found and start + len(found) not in closed:
                     break
-                end += 1
-                piece = word[start:end]
-        path, end = [], total
-        while end:
-            path.append(last[end])
-            end -= len(path[-1])
-        return path[::-1]
+                piece = arcs[found[:-1]]
+                if not piece:  # no arc leads on from here
+                    closed.add(start)
+                    piece = path.pop()
+                    start -= len(piece)
+            path.append(found)
+            start += len(found)
+        return path[1:]
 
     def encode(self, text: str) -> bytes:
         """Piece ids as little-endian 32-bit integers."""
@@ -145,10 +160,8 @@ class Transducer:
                          for w in re.findall(f"{BLANK}+[^{BLANK}]*", BLANK + text.replace(" ", BLANK))]) if text else b""
 
     def encode_word(self, word: str) -> bytes:
-        ids: list[int] = []
-        for piece in self.shortest_path(word):
-            ids += [self.pieces[piece][0]] if piece in self.pieces else [self.codes[b] for b in piece.encode()]
-        found = np.array(ids, "<u4").tobytes()
+        found = b"".join([self.ids.get(piece) or np.array([self.codes[b] for b in piece.encode()], "<u4").tobytes()
+                          for piece in self.shortest_path(word)])
         if len(word) <= LONGEST_REMEMBERED:
             if len(self.words) > REMEMBERED:
                 self.words.clear()
@@ -157,8 +170,7 @@ class Transducer:
 
     def decode(self, ids: bytes) -> str:
         """The text of piece ids, without the blank that encoding put in front."""
-        out = b"".join([self.texts[i].encode() if i in self.texts else bytes([self.bytes[i]])
-                        for i in np.frombuffer(ids, "<u4").tolist()])
+        out = b"".join(map(self.texts.__getitem__, np.frombuffer(ids, "<u4").tolist()))
         return out.decode(errors="replace").replace(BLANK, " ")[1:]
 
 

@@ -258,6 +258,22 @@ def test_pieces_equal_the_library_and_decode_to_the_text(docs, rows):
         assert got[doc_id].restored
 
 
+def test_search_follows_long_pieces_first_and_steps_back():
+    import sentencepiece
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    pieces, codes = piece_transducer.load_pieces(path)
+    whole = max((piece for piece in pieces if piece[1:].isalpha() and piece[0] == piece_transducer.BLANK), key=len)
+    transducer = piece_transducer.Transducer(pieces, codes)
+    assert transducer.shortest_path(whole) == [whole]
+    assert list(transducer.joins) == [("", whole)]  # no shorter piece was tried
+    # Made-up words; most need pieces shorter than the longest that fits.
+    draw = random.Random(3)
+    for _ in range(3000):
+        text = "".join(draw.choices("aeinorst ñ語.", k=draw.randint(1, 40)))
+        assert np.frombuffer(transducer.encode(text), "<u4").tolist() == library.encode(text), text
+
+
 def test_models_that_weigh_pieces_by_probability_are_rejected(rows, tmp_path):
     import sentencepiece
     sentencepiece.SentencePieceTrainer.train(
