@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from leadflow.llm import text as tx
 from leadflow.llm.components import link_components
 from leadflow.llm.near_duplicates import SHINGLE, SIMILAR_PERCENT, confirm, full_sets, shingle_sets, similar_size
-from leadflow.llm.storage import cut, read_table, stored
+from leadflow.llm.storage import bucketed, cut, read_table, stored
 
 OTHER_PERCENT = 100 - SIMILAR_PERCENT  # of a set's shingles, at most, are missing in a similar one
 PART_SHINGLES = 100_000  # of a group's members that one task compares
@@ -200,7 +200,7 @@ def join_similar(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
     wanted = stored(reps.join(lone_shingles(docs, size), "set_a", "left")
                     .where(100 * F.coalesce("lone", F.lit(0)) <= OTHER_PERCENT * F.col("n")).select("id", "n"))
     texts = docs.select("doc_id", "text").join(wanted.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-    sets = stored(full_sets(texts, size).select(F.col("doc_id").alias("id"), F.size("shingles").cast("long").alias("n"), "shingles"))
+    sets = bucketed(full_sets(texts, size).select(F.col("doc_id").alias("id"), F.size("shingles").cast("long").alias("n"), "shingles"), "id")
 
     links, centres = first_groups(sets)
     groups = link_components(links)

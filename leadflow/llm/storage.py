@@ -37,6 +37,21 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bucketed(df: DataFrame, key: str) -> DataFrame:
+    """``stored`` for a wide table that is joined by ``key`` several times.
+
+    It is shuffled once, into as many buckets as the session has shuffle partitions, so
+    later joins by ``key`` only move their other side.
+    """
+    spark, name = df.sparkSession, f"stored_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartition(buckets, key).write.bucketBy(buckets, key)
+     .option("compression", "zstd").option("path", f"{shared_folder(spark)}/tables/{name}").saveAsTable(name))
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only the name: the files of a table with a path of its own stay
+    return table
+
+
 def cut(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the shared checkpoint folder.
 
