campaign_lists: build the account history once for both sheets

Symptom: campaign_lists wrote 375 MB to the shuffle and read 436 MB for an input of 0.06 GB.
Evidence: two thirds of it came from the accounts. Their records were made distinct twice, once for the sheet that counts business accounts only and once for the other, and the latest account of each customer carried company and channel along.
Fix: the distinct, typed account history is written once under the run date, and both sheets take the latest accounts from it without the columns they don't use.
Effect: at 1 GB of input CPU 802 -> 828 s, shuffle 3.85 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.36 GB, longest task 9 -> 15 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 3065 -> 2683 s, shuffle 24.18 -> 16.82 GB, spill 0.00 -> 0.00 GB, read 7.22 -> 8.20 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 706 -> 795 s, shuffle 3.72 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.35 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -151,16 +151,20 @@ def campaign_lists(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, out_
     Marketing gets every enrolled lead, sales those of its own arm.  A lead without a
     status today stays on the list.  Both lists have a second sheet with the leads that
     left their form incomplete.  Each list is written under ``as_of``, ordered by email.
+    So is the account history, as both sheets take their statuses from it.
     """
-    status = inputs.reported(spark, data_dir, as_of, business_only=True).select("email", "status")
+    root = output_dir(spark, "campaign_lists", data_dir, out_dir)
+    history = jobs.written(spark, inputs.account_history(spark, data_dir).drop("channel"), f"{root}/account_history", as_of)
+    status = inputs.reported(spark, data_dir, as_of, business_only=True, history=history).select("email", "status")
     enrolled = enrolment(spark, data_dir).join(status, "email", "left").select(
         F.lit(COMPLETE_SHEET).alias("sheet"), "email", "agency", "arm", "status")
-    incomplete = (funnel.classify(jobs.incomplete_leads(spark, data_dir), inputs.latest_accounts(spark, data_dir), as_of)
+    incomplete = (funnel.classify(jobs.incomplete_leads(spark, data_dir),
+                                  inputs.latest_accounts(spark, data_dir, history=history.drop("company")), as_of)
                   .where(F.col("status") != funnel.UNCLASSIFIED)
                   .select(F.lit(MISSING_SHEET).alias("sheet"), "email", "agency", F.lit(DEFAULT_ARM).alias("arm"), "status"))
     lists = F.when(F.col("arm") == DEFAULT_ARM, F.array(F.lit("marketing"), F.lit("sales"))).otherwise(F.array(F.lit("marketing")))
     rows = enrolled.unionByName(incomplete).select(F.explode(lists).alias("list"), "sheet", "email", "agency", "arm", "status")
-    path = f"{output_dir(spark, 'campaign_lists', data_dir, out_dir)}/lists"
+    path = f"{root}/lists"
     files.write_snapshot(rows.orderBy("list", "email", "sheet", "agency"), path, as_of, by=("list",))
     return read_table(spark, path, as_of).select(*rows.columns)
 

@@ -40,8 +40,10 @@ def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return acc.conform_accounts(read_source(spark, data_dir, "accounts"))
 
 
-def latest_accounts(spark: SparkSession, data_dir: str, business_only: bool = False) -> DataFrame:
-    history = account_history(spark, data_dir)
+def latest_accounts(spark: SparkSession, data_dir: str, business_only: bool = False,
+                    history: DataFrame | None = None) -> DataFrame:
+    """Latest account per customer; a run that needs several of these passes the ``history`` it has written."""
+    history = history if history is not None else account_history(spark, data_dir)
     if business_only:
         history = acc.business_only(history)
     return acc.latest_per_customer(history)
@@ -76,10 +78,10 @@ def consolidated_leads(spark: SparkSession, data_dir: str, fetched_before=None)
 
 
 def classified(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
-               fetched_before=None, business_only: bool = False) -> DataFrame:
+               fetched_before=None, business_only: bool = False, history: DataFrame | None = None) -> DataFrame:
     """Consolidated leads with their funnel status as of ``as_of``."""
     return funnel.classify(consolidated_leads(spark, data_dir, fetched_before),
-                           latest_accounts(spark, data_dir, business_only), as_of)
+                           latest_accounts(spark, data_dir, business_only, history), as_of)
 
 
 def reported(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, **kw) -> DataFrame:
