@@ -49,12 +49,13 @@ def lead_versions(spark: SparkSession, data_dir: str, first: str = TREND_FIRST,
     staged = files.read_staged(spark, path, STAGED, ORIGIN)
     columns = sorted(c for c in STAGED.fieldNames() if c != "email")
     lead = Window.partitionBy("agency", "email").orderBy("run_date")
-    before = F.lag(F.struct("run_date", *columns)).over(lead)
-    changed = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"before.{c}")), F.lit(c)) for c in columns]))
-    rows = (staged.withColumn("before", before)
-            .withColumn("changed", F.when(F.col("before").isNull(), F.array().cast("array<string>")).otherwise(changed))
-            .withColumn("new", F.col("before").isNull() | (F.size("changed") > 0)
-                        | (F.add_months("before.run_date", 1) != F.col("run_date"))))
+    # One lag per column: a struct of them would be built ahead of the shuffle and double its rows.
+    before = {f"before_{c}": F.lag(c).over(lead) for c in ("run_date", *columns)}
+    changed = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"before_{c}")), F.lit(c)) for c in columns]))
+    first_seen = F.col("before_run_date").isNull()
+    rows = (staged.withColumns(before)
+            .withColumn("changed", F.when(first_seen, F.array().cast("array<string>")).otherwise(changed))
+            .withColumn("new", first_seen | (F.size("changed") > 0) | (F.add_months("before_run_date", 1) != F.col("run_date"))))
     until = F.add_months(F.max("run_date"), 1)
     return (rows.withColumn("version", F.sum(F.col("new").cast("int")).over(lead).cast("int"))
             .groupBy("agency", "email", "version")
